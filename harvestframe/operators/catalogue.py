@@ -128,3 +128,55 @@ def listing_request_urls(categories: DataFrame, varnames: DataFrame,
     return (pending_categories(categories, varnames)
             .join(ok_keys.distinct(), "id", "left_anti")
             .select("id", C.listing_request_url("id").alias("url")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+PENDING_CATEGORIES_SQL = """
+SELECT DISTINCT id FROM categories
+WHERE NOT has_children
+  AND id NOT IN (SELECT category FROM varnames WHERE category IS NOT NULL)
+"""
+
+COUNT_VARIABLES_SQL = "SELECT category, count(*) AS n FROM varnames GROUP BY category"
+
+DUPLICATE_RNUMS_SQL = """
+SELECT rnum, count(*) AS n_rows, count(DISTINCT category) AS n_categories
+FROM varnames WHERE rnum IS NOT NULL GROUP BY rnum HAVING count(*) > 1
+"""
+
+CONFLICTING_VARIABLE_ROWS_SQL = """
+WITH c AS (
+  SELECT rnum,
+         count(DISTINCT qname) + max(CASE WHEN qname IS NULL THEN 1 ELSE 0 END) AS n_qname,
+         count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS n_title,
+         count(DISTINCT year) + max(CASE WHEN year IS NULL THEN 1 ELSE 0 END) AS n_year
+  FROM varnames WHERE rnum IS NOT NULL GROUP BY rnum)
+SELECT * FROM c WHERE n_qname > 1 OR n_title > 1 OR n_year > 1
+"""
+
+DOUBLE_LOADED_CATEGORIES_SQL = """
+WITH g AS (SELECT category, count(*) AS n FROM varnames
+           GROUP BY category, rnum, qname, title, year)
+SELECT category, sum(n) AS n_rows, count(*) AS n_distinct, sum(n) - count(*) AS n_repeated
+FROM g GROUP BY category HAVING sum(n) > count(*)
+"""
+
+VARIABLES_PER_YEAR_SQL = """
+SELECT year, count(*) AS n_rows, count(DISTINCT rnum) AS n_rnums FROM varnames GROUP BY year
+"""
+
+SEARCH_TITLES_SQL = """
+SELECT rnum, qname, category, title FROM varnames
+WHERE title IS NOT NULL AND contains(lower(title), 'household') AND contains(lower(title), 'income')
+"""
+
+PARTLY_LOADED_LEAVES_SQL = """
+WITH l AS (SELECT id, max(declared_count) AS dc FROM categories WHERE NOT has_children
+           GROUP BY id),
+     v AS (SELECT category, count(*) AS n FROM varnames GROUP BY category)
+SELECT l.id, l.dc AS declared_count, v.n AS loaded
+FROM l JOIN v ON v.category = l.id
+WHERE l.dc IS NOT NULL AND v.n > 0 AND v.n < l.dc
+"""

@@ -195,3 +195,160 @@ def extract_tagset_check(extract_lines: DataFrame, extract_receipts: DataFrame,
         F.col("n_columns").cast("bigint").alias("n_header"),
         F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
         F.coalesce("n_extra", F.lit(0)).cast("bigint").alias("n_extra"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+# Headers, kept data lines and their cells, as the extract jobs read them.
+EXTRACT_CELLS_CTE = """
+WITH h0 AS (
+  SELECT file, CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS l
+  FROM extract_lines WHERE line_no = 0),
+h AS (SELECT DISTINCT file, string_split(CASE WHEN ends_with(l, chr(13))
+                                              THEN left(l, length(l) - 1) ELSE l END, ',') AS tags
+      FROM h0),
+d AS (SELECT file, line_no, string_split(CASE WHEN ends_with(line, chr(13))
+                                              THEN left(line, length(line) - 1) ELSE line END,
+                                         ',') AS f
+      FROM extract_lines WHERE line_no > 0),
+k AS (SELECT d.file, d.line_no, d.f, h.tags, list_position(h.tags, 'A0000100') AS idp
+      FROM d JOIN h ON h.file = d.file WHERE len(d.f) = len(h.tags)),
+c0 AS (SELECT file, line_no, tags, idp, f, unnest(f) AS r, generate_subscripts(f, 1) AS i FROM k),
+cells AS (
+  SELECT file, line_no, CAST(i - 1 AS INTEGER) AS pos, tags[i] AS variable,
+         CASE WHEN idp > 0 THEN (CASE WHEN f[idp] LIKE '"%"' AND length(f[idp]) >= 2
+                                      THEN substr(f[idp], 2, length(f[idp]) - 2)
+                                      ELSE f[idp] END) END AS row_id,
+         idp,
+         CASE WHEN r LIKE '"%"' AND length(r) >= 2 THEN substr(r, 2, length(r) - 2) ELSE r END
+           AS raw
+  FROM c0),
+cv AS (SELECT *, CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN TRY_CAST(raw AS BIGINT) END
+                   AS value FROM cells),
+hf AS (SELECT file, CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS pos,
+              unnest(tags) AS variable FROM h)
+"""
+
+READ_EXTRACT_CELLS_SQL = EXTRACT_CELLS_CTE + """
+SELECT file, line_no, row_id, pos, variable, raw, value FROM cv
+"""
+
+_PROFILE_CTE = """
+, s AS (SELECT file, pos, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS n_invalid,
+               min(value) AS min_value, max(value) AS max_value FROM cv GROUP BY file, pos),
+p AS (SELECT hf.file, hf.pos, hf.variable, coalesce(s.n, 0) AS n,
+             coalesce(s.n_invalid, 0) AS n_invalid, s.min_value, s.max_value
+      FROM hf LEFT JOIN s ON s.file = hf.file AND s.pos = hf.pos)
+"""
+
+PROFILE_COLUMNS_SQL = EXTRACT_CELLS_CTE + _PROFILE_CTE + "SELECT * FROM p"
+
+_TYPED = EXTRACT_CELLS_CTE + _PROFILE_CTE + """
+, ty AS (SELECT *, CASE WHEN n = 0 OR n_invalid > 0 THEN 'not_integer'
+                        WHEN min_value >= -2147483648 AND max_value <= 2147483647 THEN 'ok'
+                        ELSE 'overflow' END AS status,
+                CASE WHEN n = 0 OR n_invalid > 0 THEN NULL
+                     WHEN min_value >= -128 AND max_value <= 127 THEN '<b'
+                     WHEN min_value >= -32768 AND max_value <= 32767 THEN '<h'
+                     WHEN min_value >= -2147483648 AND max_value <= 2147483647 THEN '<l'
+                END AS dtype
+         FROM p)
+"""
+
+PLAN_DTYPES_SQL = _TYPED + """
+SELECT file, pos, variable, status, dtype,
+       CASE dtype WHEN '<b' THEN 'tinyint' WHEN '<h' THEN 'smallint' WHEN '<l' THEN 'int' END
+         AS spark_type,
+       CASE WHEN dtype IS NOT NULL THEN '{"dtype": "' || dtype || '"}' END AS meta
+FROM ty
+"""
+
+NARROW_EXTRACTS_SQL = _TYPED + """
+SELECT file, variable, pos, status, dtype,
+       CASE dtype WHEN '<b' THEN 'tinyint' WHEN '<h' THEN 'smallint' WHEN '<l' THEN 'int' END
+         AS spark_type,
+       CASE WHEN status <> 'not_integer' THEN min_value END AS min_value,
+       CASE WHEN status <> 'not_integer' THEN max_value END AS max_value
+FROM ty
+"""
+
+DTYPE_SUMMARY_SQL = _TYPED + """
+SELECT file, status, dtype, count(*) AS n_columns FROM ty GROUP BY file, status, dtype
+"""
+
+STITCH_EXTRACTS_SQL = EXTRACT_CELLS_CTE + """
+, src AS (SELECT row_id, variable, raw FROM cells WHERE idp > 0 AND pos <> idp - 1)
+SELECT row_id, variable, CASE WHEN min(raw) = max(raw) THEN min(raw) END AS raw,
+       CASE WHEN min(raw) = max(raw) AND regexp_full_match(min(raw), '-?[0-9]+')
+            THEN TRY_CAST(min(raw) AS BIGINT) END AS value,
+       CAST(count(*) AS INTEGER) AS n_sources, min(raw) = max(raw) AS agree
+FROM src GROUP BY row_id, variable
+"""
+
+VALUE_FREQUENCIES_SQL = EXTRACT_CELLS_CTE + """
+, src AS (SELECT row_id, variable, raw FROM cells WHERE idp > 0 AND pos <> idp - 1),
+st AS (SELECT row_id, variable, CASE WHEN min(raw) = max(raw) THEN min(raw) END AS raw
+       FROM src GROUP BY row_id, variable)
+SELECT variable, raw, CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN TRY_CAST(raw AS BIGINT) END
+         AS value, count(*) AS n
+FROM st WHERE variable <> 'A0000100' AND raw IS NOT NULL GROUP BY variable, raw
+"""
+
+RESPONDENT_COVERAGE_SQL = EXTRACT_CELLS_CTE + """
+, kl AS (SELECT file, line_no, CASE WHEN f[idp] LIKE '"%"' AND length(f[idp]) >= 2
+                                    THEN substr(f[idp], 2, length(f[idp]) - 2) ELSE f[idp] END
+                                 AS row_id FROM k WHERE idp > 0),
+nf AS (SELECT count(*) AS n FROM h WHERE list_position(tags, 'A0000100') > 0)
+SELECT row_id, count(DISTINCT file) AS n_files, count(*) AS n_lines,
+       (SELECT n FROM nf) - count(DISTINCT file) AS n_missing
+FROM kl GROUP BY row_id
+"""
+
+EXTRACT_MANIFEST_SQL = """
+WITH h AS (SELECT DISTINCT file, starts_with(line, chr(65279)) AS bom,
+                  ends_with(line, chr(13)) AS crlf,
+                  string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''),
+                                              chr(13) || '$', ''), ',') AS tags
+           FROM extract_lines WHERE line_no = 0),
+d AS (SELECT file, line,
+             len(string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1)
+                                   ELSE line END, ',')) AS nf
+      FROM extract_lines WHERE line_no > 0),
+s AS (SELECT d.file, count(*) AS n_lines, count(*) FILTER (WHERE d.nf <> len(h.tags)) AS n_bad,
+             count(*) - count(DISTINCT d.line) AS n_repeated,
+             bool_or(starts_with(d.line, '"')) AS quoted
+      FROM d JOIN h ON h.file = d.file GROUP BY d.file)
+SELECT h.file, CAST(len(h.tags) AS INTEGER) AS n_columns, coalesce(s.n_lines, 0) AS n_lines,
+       coalesce(s.n_bad, 0) AS n_bad, coalesce(s.n_repeated, 0) AS n_repeated,
+       list_position(h.tags, 'A0000100') > 0 AS has_id, h.bom, h.crlf,
+       coalesce(s.quoted, false) AS quoted
+FROM h LEFT JOIN s ON s.file = h.file
+"""
+
+EXTRACT_BAD_LINES_SQL = """
+WITH h AS (SELECT DISTINCT file,
+                  len(string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''),
+                                                  chr(13) || '$', ''), ',')) AS expected
+           FROM extract_lines WHERE line_no = 0),
+d AS (SELECT file, line_no, line,
+             len(string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1)
+                                   ELSE line END, ',')) AS n_fields
+      FROM extract_lines WHERE line_no > 0)
+SELECT d.file, d.line_no, CAST(d.n_fields AS INTEGER) AS n_fields,
+       CAST(h.expected AS INTEGER) AS expected, d.line
+FROM d JOIN h ON h.file = d.file WHERE d.n_fields <> h.expected
+"""
+
+UNKNOWN_EXTRACT_TAGS_SQL = EXTRACT_CELLS_CTE + """
+SELECT file, pos, variable FROM hf
+WHERE variable NOT IN (SELECT replace(rnum, '.', '') FROM varnames WHERE rnum IS NOT NULL)
+"""
+
+RENAME_EXTRACT_HEADERS_SQL = EXTRACT_CELLS_CTE + """
+, q AS (SELECT replace(rnum, '.', '') AS variable, count(DISTINCT qname) AS n, min(qname) AS q
+        FROM varnames WHERE rnum IS NOT NULL AND qname IS NOT NULL GROUP BY 1)
+SELECT hf.file, hf.pos, hf.variable, CASE WHEN q.n = 1 THEN q.q END AS qname,
+       CAST(coalesce(q.n, 0) AS INTEGER) AS n_candidates
+FROM hf LEFT JOIN q ON q.variable = hf.variable
+"""

@@ -128,7 +128,8 @@ def job_state_changes(status_polls: DataFrame) -> DataFrame:
 
 def _not_finished(polls: DataFrame, terminal: str) -> DataFrame:
     return polls.groupBy("job").agg(
-        F.bool_or(F.col("s.readable") & (F.col("s.state") == terminal)).alias("done"),
+        F.bool_or(F.coalesce(F.col("s.readable") & (F.col("s.state") == terminal), F.lit(False)))
+        .alias("done"),
         F.max("polled_at").alias("last_poll"),
         F.max(F.when(F.col("s.readable"),
                      F.struct("polled_at", "arrived_at", F.col("s.state").alias("state"),
@@ -185,3 +186,100 @@ def misattributed_downloads(status_polls: DataFrame, download_responses: DataFra
     resolved = resolve_downloads(status_polls, download_responses, terminal).where(
         F.col("url").isNotNull()).withColumn("link_job", link_job())
     return resolved.where(F.col("link_job").isNull() | (F.col("link_job") != F.col("job")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+# Status polls with the readable flag and the status fields.
+_POLLS = """
+WITH p AS (
+  SELECT job, polled_at, arrived_at, body,
+         coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                       THEN json_type(json_extract(body, '$.status_response')) = 'OBJECT' END,
+                  false) AS readable
+  FROM status_polls),
+r AS (SELECT *, CASE WHEN readable THEN json_extract_string(body, '$.status_response.state') END
+                  AS state,
+             CASE WHEN readable THEN json_extract_string(body, '$.status_response.message') END
+                  AS message,
+             CASE WHEN readable THEN json_extract_string(body, '$.status_response.name') END
+                  AS name
+      FROM p)
+"""
+
+RECEIPT_JOB_IDS_SQL = """
+SELECT name, submitted_at, CASE WHEN starts_with(body, 'job:') THEN substr(body, 5) END AS job,
+       coalesce(starts_with(body, 'job:'), false) AS accepted
+FROM extract_receipts
+"""
+
+COMPLETED_JOBS_SQL = _POLLS + """
+SELECT job, arg_min(name, (polled_at, name)) AS name, min(polled_at) AS finished_at
+FROM r WHERE readable AND state = 'S' GROUP BY job
+"""
+
+JOB_TIMELINE_SQL = _POLLS + """
+SELECT job, count(*) AS n_rows, count(*) FILTER (WHERE readable) AS n_readable,
+       min(polled_at) AS first_poll, max(polled_at) AS last_poll,
+       min(polled_at) FILTER (WHERE readable AND state = 'S') AS finished_at,
+       (SELECT r2.state FROM r r2 WHERE r2.job = r.job AND r2.readable
+        ORDER BY r2.polled_at DESC, r2.arrived_at DESC, r2.state ASC NULLS FIRST LIMIT 1)
+         AS last_state
+FROM r GROUP BY job
+"""
+
+JOB_STATE_CHANGES_SQL = _POLLS + """
+, o AS (SELECT job, polled_at, state, message,
+               lag(state) OVER w AS ps, lag(message) OVER w AS pm,
+               row_number() OVER w AS rn
+        FROM r WHERE readable
+        WINDOW w AS (PARTITION BY job ORDER BY polled_at, arrived_at, state NULLS FIRST,
+                     message NULLS FIRST)),
+c AS (SELECT * FROM o WHERE rn = 1 OR ps IS DISTINCT FROM state OR pm IS DISTINCT FROM message)
+SELECT job, CAST(row_number() OVER (PARTITION BY job ORDER BY rn) - 1 AS INTEGER) AS seq,
+       state, message, polled_at AS started_at
+FROM c
+"""
+
+STALLED_JOBS_SQL = _POLLS + """
+, j AS (SELECT job, max(polled_at) AS last_poll,
+               bool_or(readable AND state = 'S') AS done FROM r GROUP BY job)
+SELECT j.job, j.last_poll,
+       (SELECT r2.state FROM r r2 WHERE r2.job = j.job AND r2.readable
+        ORDER BY r2.polled_at DESC, r2.arrived_at DESC LIMIT 1) AS last_state,
+       (SELECT r2.message FROM r r2 WHERE r2.job = j.job AND r2.readable
+        ORDER BY r2.polled_at DESC, r2.arrived_at DESC LIMIT 1) AS last_message
+FROM j
+WHERE NOT coalesce(j.done, false)
+  AND j.last_poll < (SELECT max(polled_at) FROM status_polls) - INTERVAL 1 HOUR
+"""
+
+POLL_REQUEST_URLS_SQL = _POLLS + """
+, j AS (SELECT job, bool_or(readable AND state = 'S') AS done FROM r GROUP BY job)
+SELECT job, 'https://svc.example/inv/servlet1?job=' || job || '&event=progress&cmd=extract&_='
+            || CAST(epoch_ms((SELECT max(polled_at) FROM status_polls) + INTERVAL 1 SECOND)
+                    AS VARCHAR) AS url
+FROM j WHERE NOT coalesce(done, false)
+"""
+
+PARSE_JOB_STATUS_SQL = _POLLS + """
+SELECT job, polled_at, arrived_at, json_extract_string(body, '$.status_response.job') AS body_job,
+       name, state, message
+FROM r WHERE readable
+"""
+
+AUDIT_STATUS_POLLS_SQL = _POLLS + """
+, a AS (SELECT *, CASE WHEN readable THEN json_extract(body, '$.status_response') END AS sr
+        FROM r),
+b AS (SELECT *, CASE WHEN body IS NULL THEN 'missing_body'
+                     WHEN NOT readable THEN 'malformed'
+                     WHEN json_extract(sr, '$.job') IS NULL OR json_extract(sr, '$.name') IS NULL
+                       OR json_extract(sr, '$.state') IS NULL
+                       OR json_extract(sr, '$.message') IS NULL THEN 'missing_field'
+                     ELSE 'ok' END AS status,
+             json_extract_string(sr, '$.job') AS body_job FROM a)
+SELECT job, polled_at, arrived_at, status,
+       coalesce(status = 'ok' AND body_job IS DISTINCT FROM job, false) AS other_job
+FROM b
+"""

@@ -141,3 +141,77 @@ def describe_tagset_variables(tagset_files: DataFrame, varnames: DataFrame) -> D
            .select(C.to_tag("rnum").alias("tag"), "rnum", "qname", "category", "title", "year"))
     return tags.join(cat, "tag", "left").select(
         "path", "pos", "tag", "rnum", "qname", "category", "title", "year")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+ORDERED_TAGS_SQL = """
+SELECT row_number() OVER (ORDER BY rnum) - 1 AS rank, rnum, replace(rnum, '.', '') AS tag
+FROM varnames
+"""
+
+ASSIGN_BATCHES_SQL = """
+WITH r AS (SELECT row_number() OVER (ORDER BY rnum) - 1 AS rank, replace(rnum, '.', '') AS tag
+           FROM varnames)
+SELECT rank // 5000 AS batch, CAST(rank % 5000 AS INTEGER) AS pos, tag FROM r
+"""
+
+TAGSET_BODIES_SQL = """
+WITH r AS (SELECT row_number() OVER (ORDER BY rnum) - 1 AS rank, replace(rnum, '.', '') AS tag
+           FROM varnames)
+SELECT rank // 5000 AS batch, 'tagset-' || CAST(rank // 5000 AS VARCHAR) || '.SVY24' AS file_name,
+       CAST(count(*) AS INTEGER) AS n_tags, string_agg(tag, chr(10) ORDER BY rank) AS body
+FROM r GROUP BY rank // 5000
+"""
+
+# Lines of every request file: split on LF, one trailing CR removed, outer white space trimmed.
+_TAGSET_LINES = """
+WITH s AS (SELECT path, body, string_split(body, chr(10)) AS parts FROM tagset_files),
+p AS (SELECT path, body, len(parts) AS n_parts, unnest(parts) AS raw,
+             generate_subscripts(parts, 1) AS i FROM s),
+l AS (SELECT path, i, n_parts, body, ends_with(raw, chr(13)) AS cr,
+             CASE WHEN ends_with(raw, chr(13)) THEN left(raw, length(raw) - 1) ELSE raw END
+               AS line FROM p),
+t AS (SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS tag FROM l)
+"""
+
+READ_TAGSETS_SQL = _TAGSET_LINES + """
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY i) - 1 AS INTEGER) AS pos, tag
+FROM t WHERE tag <> ''
+"""
+
+TAGSET_COVERAGE_SQL = _TAGSET_LINES + """
+, req AS (SELECT DISTINCT tag FROM t WHERE tag <> ''),
+st AS (SELECT DISTINCT rnum, replace(rnum, '.', '') AS tag FROM varnames WHERE rnum IS NOT NULL)
+SELECT 'unrequested' AS kind, tag, rnum FROM st WHERE tag NOT IN (SELECT tag FROM req)
+UNION ALL
+SELECT 'unknown', tag, CAST(NULL AS VARCHAR) FROM req WHERE tag NOT IN (SELECT tag FROM st)
+"""
+
+DESCRIBE_TAGSET_VARIABLES_SQL = _TAGSET_LINES + """
+, k AS (SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY i) - 1 AS INTEGER) AS pos,
+               tag FROM t WHERE tag <> ''),
+v AS (SELECT replace(rnum, '.', '') AS tag, rnum, qname, category, title, year FROM varnames
+      WHERE rnum IS NOT NULL)
+SELECT k.path, k.pos, k.tag, v.rnum, v.qname, v.category, v.title, v.year
+FROM k LEFT JOIN v ON v.tag = k.tag
+"""
+
+AUDIT_TAGSET_FILES_SQL = _TAGSET_LINES + """
+, kept AS (SELECT * FROM t WHERE NOT (i = n_parts AND ends_with(body, chr(10)))),
+st AS (SELECT DISTINCT replace(rnum, '.', '') AS tag FROM varnames WHERE rnum IS NOT NULL),
+f AS (SELECT path, count(*) FILTER (WHERE tag <> '') AS n_tags,
+             count(*) FILTER (WHERE tag = '') AS n_blank,
+             count(*) FILTER (WHERE tag <> '' AND tag <> line) AS n_padded,
+             count(*) FILTER (WHERE tag <> '') - count(DISTINCT tag) FILTER (WHERE tag <> '')
+               AS n_repeated,
+             coalesce(bool_or(cr), false) AS crlf
+      FROM kept GROUP BY path),
+u AS (SELECT path, count(DISTINCT tag) AS n_unknown FROM kept
+      WHERE tag <> '' AND tag NOT IN (SELECT tag FROM st) GROUP BY path)
+SELECT tf.path, coalesce(f.n_tags, 0) AS n_tags, coalesce(f.n_blank, 0) AS n_blank,
+       coalesce(f.n_padded, 0) AS n_padded, coalesce(f.n_repeated, 0) AS n_repeated,
+       coalesce(u.n_unknown, 0) AS n_unknown, coalesce(f.crlf, false) AS crlf
+FROM tagset_files tf LEFT JOIN f ON f.path = tf.path LEFT JOIN u ON u.path = tf.path
+"""

@@ -264,3 +264,108 @@ def catalogue_coverage(categories: DataFrame, varnames: DataFrame, root: str = "
                     .cast("bigint").alias("n_pending"),
                     F.coalesce("declared", F.lit(0)).cast("bigint").alias("declared"),
                     F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests. The recursive
+# walks stop at 64 levels instead of failing on a cycle.
+
+_WALK_FROM_ROOT = """
+WITH RECURSIVE w(id, parent, label, has_children, declared_count, depth, path, id_path) AS (
+  SELECT id, parent, label, has_children, declared_count, 1,
+         coalesce(label, ''), id
+  FROM categories WHERE parent = '0'
+  UNION ALL
+  SELECT c.id, c.parent, c.label, c.has_children, c.declared_count, w.depth + 1,
+         w.path || ' > ' || coalesce(c.label, ''), w.id_path || '/' || c.id
+  FROM w JOIN categories c ON c.parent = w.id
+  WHERE w.has_children AND w.depth < 64)
+"""
+
+WALK_TREE_SQL = _WALK_FROM_ROOT + """
+SELECT id, parent, label, has_children, declared_count, depth FROM w
+"""
+
+CATEGORY_PATHS_SQL = _WALK_FROM_ROOT + "SELECT id, depth, path, id_path FROM w"
+
+TREE_LEVEL_COUNTS_SQL = _WALK_FROM_ROOT + """
+SELECT depth, count(*) AS n_nodes, count(*) FILTER (WHERE NOT has_children) AS n_leaves,
+       coalesce(sum(CASE WHEN NOT has_children THEN coalesce(declared_count, 0) END), 0)
+         AS declared
+FROM w GROUP BY depth
+"""
+
+_WALK_FROM_NODE = """
+WITH RECURSIVE w(id, has_children, depth) AS (
+  SELECT id, has_children, 1 FROM categories WHERE parent = '70002'
+  UNION ALL
+  SELECT c.id, c.has_children, w.depth + 1 FROM w JOIN categories c ON c.parent = w.id
+  WHERE w.has_children AND w.depth < 64),
+leaves AS (SELECT DISTINCT id FROM w WHERE NOT has_children)
+"""
+
+SUBTREE_VARIABLES_SQL = _WALK_FROM_NODE + """
+SELECT rnum, qname, category, title, year FROM varnames
+WHERE category IN (SELECT id FROM leaves)
+"""
+
+SUBTREE_TAGSETS_SQL = _WALK_FROM_NODE + """
+, r AS (SELECT row_number() OVER (ORDER BY rnum) - 1 AS rank, replace(rnum, '.', '') AS tag
+        FROM varnames WHERE category IN (SELECT id FROM leaves))
+SELECT rank // 5000 AS batch, CAST(rank % 5000 AS INTEGER) AS pos, tag FROM r
+"""
+
+ORPHAN_CATEGORIES_SQL = """
+SELECT id, parent, label FROM categories
+WHERE parent <> '0' AND parent NOT IN (SELECT id FROM categories)
+"""
+
+LEAF_FLAG_CONFLICTS_SQL = """
+WITH f AS (SELECT id, bool_or(has_children) AS hc FROM categories GROUP BY id),
+     k AS (SELECT parent, count(DISTINCT id) AS n FROM categories GROUP BY parent)
+SELECT f.id, f.hc AS has_children, coalesce(k.n, 0) AS n_children
+FROM f LEFT JOIN k ON k.parent = f.id
+WHERE (NOT f.hc AND coalesce(k.n, 0) > 0) OR (f.hc AND coalesce(k.n, 0) = 0)
+"""
+
+ROLLUP_COUNTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT parent, id FROM categories),
+r(anc, descendant) AS (
+  SELECT DISTINCT id, id FROM categories
+  UNION
+  SELECT e.parent, r.descendant FROM r JOIN e ON e.id = r.anc),
+v AS (SELECT category, count(*) AS n FROM varnames GROUP BY category),
+n AS (SELECT id, max(declared_count) AS declared_count,
+             coalesce(bool_or(NOT has_children AND declared_count > 5000), false) AS over_limit
+      FROM categories GROUP BY id)
+SELECT n.id, n.declared_count, coalesce(sum(v.n), 0) AS loaded_count, n.over_limit
+FROM n LEFT JOIN r ON r.anc = n.id LEFT JOIN v ON v.category = r.descendant
+GROUP BY n.id, n.declared_count, n.over_limit
+"""
+
+CATEGORY_CYCLES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT parent AS src, id AS dst FROM categories),
+r(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM r JOIN e ON e.src = r.dst)
+SELECT DISTINCT src AS id FROM r WHERE src = dst
+"""
+
+CATALOGUE_COVERAGE_SQL = """
+WITH RECURSIVE t AS (SELECT id, min(label) AS label FROM categories WHERE parent = '0'
+                     GROUP BY id),
+w(start, id, has_children, depth) AS (
+  SELECT t.id, c.id, c.has_children, 1 FROM t JOIN categories c ON c.parent = t.id
+  UNION ALL
+  SELECT w.start, c.id, c.has_children, w.depth + 1 FROM w JOIN categories c ON c.parent = w.id
+  WHERE w.has_children AND w.depth < 64),
+leaves AS (SELECT DISTINCT start, id FROM w WHERE NOT has_children),
+d AS (SELECT id, max(declared_count) AS dc FROM categories WHERE NOT has_children GROUP BY id),
+v AS (SELECT category, count(*) AS n FROM varnames GROUP BY category),
+agg AS (SELECT l.start, count(*) AS n_leaves, count(v.n) AS n_loaded,
+               sum(coalesce(d.dc, 0)) AS declared, sum(coalesce(v.n, 0)) AS stored
+        FROM leaves l LEFT JOIN d ON d.id = l.id LEFT JOIN v ON v.category = l.id
+        GROUP BY l.start)
+SELECT t.id, t.label, coalesce(agg.n_leaves, 0) AS n_leaves, coalesce(agg.n_loaded, 0) AS n_loaded,
+       coalesce(agg.n_leaves, 0) - coalesce(agg.n_loaded, 0) AS n_pending,
+       coalesce(agg.declared, 0) AS declared, coalesce(agg.stored, 0) AS stored
+FROM t LEFT JOIN agg ON agg.start = t.id
+"""
