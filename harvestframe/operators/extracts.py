@@ -260,7 +260,7 @@ PLAN_DTYPES_SQL = _TYPED + """
 SELECT file, pos, variable, status, dtype,
        CASE dtype WHEN '<b' THEN 'tinyint' WHEN '<h' THEN 'smallint' WHEN '<l' THEN 'int' END
          AS spark_type,
-       CASE WHEN dtype IS NOT NULL THEN '{"dtype": "' || dtype || '"}' END AS meta
+       CASE WHEN dtype IS NOT NULL THEN '{"dtype":"' || dtype || '"}' END AS meta
 FROM ty
 """
 
