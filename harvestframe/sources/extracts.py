@@ -10,6 +10,7 @@ partitions, such as one file holding a large share of all lines, are split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +22,23 @@ def headers(extract_lines: DataFrame, id_tag: str = C.RESPONDENT_TAG) -> DataFra
 
     Columns: ``file, tags, n_columns, id_pos`` (1-based position of the first ``id_tag``, 0
     when absent), ``bom`` and ``crlf`` (of the stored header line).
+
+    The table is cached and counted, so the planner knows its real size when it joins the
+    data lines to it: it is broadcast when small, and shuffled on ``file`` (with skewed files
+    split by adaptive execution) when it is not.
     """
-    h = extract_lines.where(F.col("line_no") == 0).select(
-        "file", F.col("line").alias("raw"))
+    h = (extract_lines.where(F.col("line_no") == 0)
+         .select("file", F.col("line").alias("raw")).distinct())
     clean = C.strip_cr(C.strip_bom("raw"))
     tags = F.split(clean, ",", -1)
-    return (h.select("file", tags.alias("tags"),
-                     F.col("raw").startswith(F.lit("\ufeff")).alias("bom"),
-                     F.col("raw").endswith(F.lit("\r")).alias("crlf"))
-            .dropDuplicates(["file"])
-            .withColumn("n_columns", F.size("tags").cast("int"))
-            .withColumn("id_pos", F.array_position("tags", F.lit(id_tag)).cast("int")))
+    out = (h.select("file", tags.alias("tags"),
+                    F.col("raw").startswith(F.lit("\ufeff")).alias("bom"),
+                    F.col("raw").endswith(F.lit("\r")).alias("crlf"))
+           .withColumn("n_columns", F.size("tags").cast("int"))
+           .withColumn("id_pos", F.array_position("tags", F.lit(id_tag)).cast("int"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    out.count()
+    return out
 
 
 def header_fields(extract_lines: DataFrame) -> DataFrame:
