@@ -31,14 +31,13 @@ def parse_json(body: str | Column) -> Column:
     """The body as a VARIANT, or null when it is not one complete JSON value.
 
     ``try_parse_json`` stops after the first complete value, so an object or array must also
-    be the last thing in the body (only white space may follow its closing bracket).
+    end the body: its first and last non-blank characters must be matching brackets.
     """
     b = col_(body)
     v = F.try_parse_json(b)
-    last = F.substring(F.regexp_replace(b, r"\s+\z", ""), -1, 1)
-    whole = (F.when(v.isNull(), F.lit(False))
-             .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), last == "}")
-             .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), last == "]")
+    t = F.btrim(b, F.lit(" \t\r\n"))
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    whole = (F.when(first == "{", last == "}").when(first == "[", last == "]")
              .otherwise(F.lit(True)))
     return F.when(whole, v)
 
@@ -48,6 +47,10 @@ def json_object(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "map<string,variant>")
 
 
+def _is_object(body: str | Column) -> Column:
+    return F.substring(F.btrim(col_(body), F.lit(" \t\r\n")), 1, 1) == "{"
+
+
 def tree_page(body: str | Column) -> Column:
     """Facts of a tree page: ``struct<is_json, is_object, nodes: array<struct<...>>>``.
 
@@ -55,7 +58,6 @@ def tree_page(body: str | Column) -> Column:
     Each element carries label, id (double), count and hasChildren, null when absent.
     """
     v = parse_json(body)
-    obj = json_object(v)
     raw_nodes = F.try_variant_get(v, "$.nodes", "array<variant>")
     nodes = F.transform(raw_nodes, lambda e: F.struct(
         F.try_variant_get(e, "$.label", "string").alias("label"),
@@ -65,8 +67,8 @@ def tree_page(body: str | Column) -> Column:
     ))
     return F.struct(
         v.isNotNull().alias("is_json"),
-        obj.isNotNull().alias("is_object"),
-        F.when(obj.isNotNull(), nodes).alias("nodes"),
+        (v.isNotNull() & _is_object(body)).alias("is_object"),
+        F.when(_is_object(body), nodes).alias("nodes"),
     )
 
 
@@ -77,9 +79,8 @@ def status_response(body: str | Column) -> Column:
     this object has all four members. Members are read as text, null when absent.
     """
     v = parse_json(body)
-    top = json_object(v)
     sr = json_object(v, "$.status_response")
-    readable = top.isNotNull() & sr.isNotNull()
+    readable = _is_object(body) & sr.isNotNull()
     fields = ["job", "name", "state", "message"]
     complete = F.lit(True)
     for f in fields:
@@ -87,8 +88,7 @@ def status_response(body: str | Column) -> Column:
     out = [F.coalesce(readable, F.lit(False)).alias("readable"),
            F.coalesce(readable & complete, F.lit(False)).alias("complete")]
     for f in fields:
-        out.append(F.when(readable, F.try_variant_get(v, f"$.status_response.{f}", "string"))
-                   .alias(f))
+        out.append(F.when(readable, F.try_variant_get(sr[f], "$", "string")).alias(f))
     return F.struct(*out)
 
 

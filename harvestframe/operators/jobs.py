@@ -258,8 +258,8 @@ WHERE NOT coalesce(j.done, false)
 POLL_REQUEST_URLS_SQL = _POLLS + """
 , j AS (SELECT job, bool_or(readable AND state = 'S') AS done FROM r GROUP BY job)
 SELECT job, 'https://svc.example/inv/servlet1?job=' || job || '&event=progress&cmd=extract&_='
-            || CAST(epoch_ms((SELECT max(polled_at) FROM status_polls) + INTERVAL 1 SECOND)
-                    AS VARCHAR) AS url
+            || CAST(epoch_us((SELECT max(polled_at) FROM status_polls) + INTERVAL 1 SECOND)
+                    // 1000 AS VARCHAR) AS url
 FROM j WHERE NOT coalesce(done, false)
 """
 
