@@ -145,7 +145,9 @@ def xml_rows(body: str | Column, fields: Sequence[str], row_tag: str = "ROW") ->
         return pd.DataFrame([_xml_facts(b, row_tag, names) for b in bodies],
                             columns=["wellformed", "root", "n_rows", "nested", "rows"])
 
-    return _parse(col_(body))
+    # Marked non-deterministic so that the optimizer never copies the call into a pushed-down
+    # filter: each body is parsed once, in one projection.
+    return _parse.asNondeterministic()(col_(body))
 
 
 def xml_root(body: str | Column, row_tag: str = "ROW") -> Column:
@@ -156,7 +158,7 @@ def xml_root(body: str | Column, row_tag: str = "ROW") -> Column:
         return pd.DataFrame([_xml_facts(b, row_tag, None) for b in bodies],
                             columns=["wellformed", "root", "n_rows", "nested"])
 
-    return _shape(col_(body))
+    return _shape.asNondeterministic()(col_(body))
 
 
 LISTING_FIELDS = ["RNUM", "QNAME", "TITLE", "VARTYPE", "YEAR", "VALIDN", "PREF"]
