@@ -44,6 +44,8 @@ def walk(rows: DataFrame, starts: DataFrame, *, labels: bool = False,
     """
     spark = rows.sparkSession
     cols = rows.columns
+    # Every level joins against the same rows, so they are computed once and kept.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     level = (starts.select(F.col("start").alias("_s")).join(
         rows, F.col("parent") == F.col("_s"))
         .select(*cols, F.col("_s").alias("start"), F.lit(1).alias("depth"),
@@ -54,7 +56,9 @@ def walk(rows: DataFrame, starts: DataFrame, *, labels: bool = False,
     level = level.persist(StorageLevel.MEMORY_AND_DISK)
     levels = []
     depth = 1
-    while not level.isEmpty():
+    # count() materialises the whole level in the cache (and runs the cycle check), so the
+    # next level reads it from there instead of recomputing its lineage.
+    while level.count() > 0:
         levels.append(level)
         if depth >= max_depth:
             raise CycleError(f"walk deeper than {max_depth} levels")
@@ -175,7 +179,7 @@ def ancestor_pairs(categories: DataFrame) -> DataFrame:
             up = up.checkpoint(eager=True)
         else:
             up = up.persist(StorageLevel.MEMORY_AND_DISK)
-        if up.isEmpty():
+        if up.count() == 0:
             break
         if step >= MAX_DEPTH:
             raise CycleError(f"ancestor search deeper than {MAX_DEPTH} levels")
