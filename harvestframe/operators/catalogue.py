@@ -130,6 +130,40 @@ def listing_request_urls(categories: DataFrame, varnames: DataFrame,
             .select("id", C.listing_request_url("id").alias("url")))
 
 
+def leaf_load_status(categories: DataFrame, varnames: DataFrame, audited: DataFrame,
+                     limit: int = C.LISTING_LIMIT) -> DataFrame:
+    """Per leaf: declared and stored variables, the latest listing's status, and a load state.
+
+    ``audited`` is the listing audit (key, fetched_at, status). The state is ``loaded`` (stored
+    rows reach the declared count, or rows are stored and no count is declared),
+    ``partly_loaded``, ``unlistable`` (nothing stored; declares over ``limit`` or was answered
+    with ERROR), ``listed`` (nothing stored, but a usable listing is waiting to be loaded) or
+    ``pending``.
+    """
+    loaded = varnames.groupBy(F.col("category").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    latest = F.struct((-C.epoch_micros("fetched_at")).alias("k"), F.col("status"))
+    resp = audited.groupBy(F.col("key").alias("id")).agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.min(latest).alias("last"),
+        F.bool_or(F.col("status") == "ok").alias("has_ok"),
+        F.bool_or(F.col("status") == "server_error").alias("has_error"))
+    j = (declared_leaves(categories).join(loaded, "id", "left").join(resp, "id", "left")
+         .select("id", "declared_count", F.coalesce("n", F.lit(0)).alias("loaded"),
+                 F.coalesce("n_responses", F.lit(0)).alias("n_responses"),
+                 F.col("last.status").alias("last_status"),
+                 F.coalesce("has_ok", F.lit(False)).alias("has_ok"),
+                 F.coalesce("has_error", F.lit(False)).alias("has_error")))
+    dc, n = F.col("declared_count"), F.col("loaded")
+    state = (F.when((n > 0) & (dc.isNull() | (n >= dc)), F.lit("loaded"))
+             .when(n > 0, F.lit("partly_loaded"))
+             .when((dc > limit) | F.col("has_error"), F.lit("unlistable"))
+             .when(F.col("has_ok"), F.lit("listed"))
+             .otherwise(F.lit("pending")))
+    return j.select("id", "declared_count", n.cast("bigint").alias("loaded"),
+                    F.col("n_responses").cast("bigint").alias("n_responses"), "last_status",
+                    state.alias("state"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the stored tables as views), used by the tests.
 

@@ -87,3 +87,8 @@ def audit_listing_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_variables(spark: SparkSession, base: str) -> DataFrame:
     return R.parse_variables(T.read_table(spark, base, T.LISTING_RESPONSES))
+
+
+def leaf_load_status(spark: SparkSession, base: str) -> DataFrame:
+    audited = R.audit_listing_responses(T.read_table(spark, base, T.LISTING_RESPONSES))
+    return K.leaf_load_status(_cats(spark, base), _vars(spark, base), audited)

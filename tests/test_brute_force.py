@@ -176,3 +176,38 @@ def test_sync_appends_latest_usable_listing_of_pending_leaves(spark, scale, tmp_
 def test_tables_spread_only_when_narrow(spark):
     df = T.read_table(spark, data_dir("sf0.01"), T.STATUS_POLLS)
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_leaf_load_status(spark, scale):
+    base = data_dir(scale)
+    leaves, declared = set(), {}
+    for r in B.table(base, "categories"):
+        if not r["has_children"]:
+            leaves.add(r["id"])
+            if r["declared_count"] is not None:
+                declared[r["id"]] = max(declared.get(r["id"], r["declared_count"]),
+                                        r["declared_count"])
+    loaded = {}
+    for r in B.table(base, "varnames"):
+        loaded[r["category"]] = loaded.get(r["category"], 0) + 1
+    resp = {}
+    for r in B.table(base, "listing_responses"):
+        resp.setdefault(r["key"], []).append((r["fetched_at"], B.listing_status(r)[0]))
+    want = []
+    for i in leaves:
+        dc, n, rs = declared.get(i), loaded.get(i, 0), resp.get(i, [])
+        last = min(rs, key=lambda x: (-x[0].timestamp(), x[1]))[1] if rs else None
+        statuses = {s for _, s in rs}
+        if n > 0 and (dc is None or n >= dc):
+            state = "loaded"
+        elif n > 0:
+            state = "partly_loaded"
+        elif (dc is not None and dc > 5000) or "server_error" in statuses:
+            state = "unlistable"
+        elif "ok" in statuses:
+            state = "listed"
+        else:
+            state = "pending"
+        want.append((i, dc, n, len(rs), last, state))
+    same(catalogue.leaf_load_status(spark, base), want)
