@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvestframe import tables as T
 from harvestframe.functions import documents as D
 from harvestframe.operators import catalogue as K
+from harvestframe.session import bound_arrow_batches
 from harvestframe.sources import responses as R
 
 
@@ -60,6 +61,7 @@ def error_listing_keys(listing_responses: DataFrame) -> DataFrame:
 
     Only bodies mentioning ``<ERROR`` can have that root, so the others skip the parser.
     """
+    bound_arrow_batches(listing_responses.sparkSession)
     cand = listing_responses.where(F.col("error").isNull() & F.col("body").contains("<ERROR"))
     shaped = cand.withColumn("s", D.xml_root("body"))
     return (shaped.where(F.col("s.wellformed") & (F.col("s.root") == "ERROR"))

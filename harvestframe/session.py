@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -68,3 +69,22 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+ARROW_BATCH_BYTES = 64 << 20
+
+
+def bound_arrow_batches(spark: SparkSession, limit: int = ARROW_BATCH_BYTES) -> None:
+    """Cap the bytes of each Arrow batch sent to Python workers.
+
+    Documents reach megabytes each, so a batch of the default 10,000 rows could need
+    gigabytes in one worker. A lower setting made by the user is kept.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        value = int(str(current).rstrip("bB")) if current is not None else None
+    except ValueError:
+        value = None
+    if value is None or value > limit:
+        spark.conf.set(key, str(limit))
