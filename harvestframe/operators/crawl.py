@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from harvestframe.functions import columns as C
 from harvestframe.operators.tree import starts_of, walk
 from harvestframe.sources import responses as R
+from harvestframe.sources.store import replace_table
 
 CATEGORY_COLUMNS = ["id", "parent", "label", "has_children", "declared_count"]
 
@@ -83,3 +84,8 @@ def merge_category_crawl(categories: DataFrame, tree_responses: DataFrame,
 def merged_categories(change_log: DataFrame) -> DataFrame:
     """The new category table from a change log: every pair not removed."""
     return change_log.where(F.col("change") != "removed").select(*CATEGORY_COLUMNS)
+
+
+def write_categories(categories: DataFrame, path: str, staging: str) -> str:
+    """Store a crawled or merged category table at ``path``, replacing the old version."""
+    return replace_table(categories.select(*CATEGORY_COLUMNS), path, staging)

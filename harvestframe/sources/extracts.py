@@ -159,3 +159,12 @@ def _unique_names(tags: list[str]) -> list[str]:
         seen[t] = seen.get(t, 0) + 1
         out.append(name)
     return out
+
+
+def select_wide(wide: DataFrame, tags: list[str], keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Keep the columns of a wide extract that a tagset names (and ``keep``), in file order.
+
+    Tags missing from the file, such as discontinued variables, are skipped.
+    """
+    wanted = set(tags)
+    return wide.select(*[c for c in wide.columns if c in keep or c in wanted])

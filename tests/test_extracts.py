@@ -86,3 +86,12 @@ def test_typed_tables_written_per_file(spark, tmp_path):
 def test_strict_plan_fails_on_unfit_column(spark):
     with pytest.raises(Exception, match="fits no integer type"):
         Q.plan_dtypes(lines(spark, {"f.csv": BOUNDARY}), strict=True).collect()
+
+
+def test_wide_read_and_select(spark):
+    df = lines(spark, {"w.csv": ["A0000100,B1,B2,B2", "1,2,x,4", "5,6,7"]})
+    wide = X.read_extract_wide(df, "w.csv")
+    assert wide.columns == ["line_no", "A0000100", "B1", "B2", "B2_3"]
+    assert [tuple(r) for r in wide.collect()] == [(1, 1, 2, None, 4)]
+    picked = X.select_wide(wide, ["B1", "ZZ"])
+    assert picked.columns == ["line_no", "B1"]

@@ -100,3 +100,13 @@ def test_crawl_uses_latest_usable_page_and_requested_parent(spark):
                  for r in W.crawl_category_tree(pages).collect())
     assert got == [("1", "0", "T", True, 1), ("3", "1", "new", False, 2)]
     assert W.crawl_frontier(pages).count() == 0
+
+
+def test_write_categories_replaces_the_table_it_was_built_from(spark, tmp_path):
+    path = str(tmp_path / "categories")
+    sample(spark).write.parquet(path)
+    current = spark.read.parquet(path)
+    merged = current.where("id <> '9'")
+    W.write_categories(merged, path, str(tmp_path / "staging"))
+    ids = sorted(r.id for r in spark.read.parquet(path).select("id").distinct().collect())
+    assert "9" not in ids and "111" in ids
