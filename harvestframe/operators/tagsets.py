@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from harvestframe.functions import columns as C
 
 
-def global_rank(df: DataFrame, order_col: str, tiebreak: list[str] | None = None,
+def global_rank(df: DataFrame, order_col: str | list[str], tiebreak: list[str] | None = None,
                 n_partitions: int | None = None) -> DataFrame:
-    """Add ``rank`` (0, 1, 2, ... without gaps) in ascending binary order of ``order_col``.
+    """Add ``rank`` (0, 1, 2, ... without gaps) in ascending binary order of ``order_col``
+    (one column or a list, compared left to right).
 
     Equal values take consecutive ranks in no promised order. ``tiebreak`` columns are hashed
     into a secondary sort key so that one heavily repeated value spreads over several range
@@ -25,10 +26,11 @@ def global_rank(df: DataFrame, order_col: str, tiebreak: list[str] | None = None
     """
     spark = df.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [order_col] if isinstance(order_col, str) else list(order_col)
     salt = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(0)
     parted = (df.withColumn("_salt", salt)
-              .repartitionByRange(n, F.col(order_col), F.col("_salt"))
-              .sortWithinPartitions(order_col, "_salt")
+              .repartitionByRange(n, *[F.col(k) for k in keys], F.col("_salt"))
+              .sortWithinPartitions(*keys, "_salt")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -143,6 +145,22 @@ def describe_tagset_variables(tagset_files: DataFrame, varnames: DataFrame) -> D
         "path", "pos", "tag", "rnum", "qname", "category", "title", "year")
 
 
+def grouped_batches(rows: DataFrame, group: str, size: int = C.TAGSET_SIZE) -> DataFrame:
+    """Request batches cut separately for each value of ``group``, numbered from 0 in each.
+
+    One distributed rank over (group, rnum) orders everything; each group's first rank,
+    from a small per-group aggregate, turns it into a rank within the group.
+    """
+    ranked = global_rank(_require_rnum(rows).select(group, "rnum", "qname", "category"),
+                         [group, "rnum"], tiebreak=["qname", "category"])
+    ranked = ranked.persist()
+    starts = ranked.groupBy(group).agg(F.min("rank").alias("_first"))
+    local = ranked.join(starts, group).select(
+        group, (F.col("rank") - F.col("_first")).alias("r"), C.to_tag("rnum").alias("tag"))
+    return local.select(group, (F.col("r") / F.lit(size)).cast("bigint").alias("batch"),
+                        (F.col("r") % F.lit(size)).cast("int").alias("pos"), "tag")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the stored tables as views), used by the tests.
 

@@ -270,6 +270,17 @@ def catalogue_coverage(categories: DataFrame, varnames: DataFrame, root: str = "
                     F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored")))
 
 
+def topic_variables(categories: DataFrame, varnames: DataFrame, root: str = "0") -> DataFrame:
+    """Stored variable rows under each top-level topic, once per topic and stored row."""
+    topics = categories.where(F.col("parent") == root).select(
+        F.col("id").alias("start")).distinct()
+    reached = walk(categories, topics)
+    leaves = (reached.where(~F.col("has_children"))
+              .select(F.col("start").alias("topic"), F.col("id").alias("category")).distinct())
+    return varnames.join(leaves, "category").select(
+        "topic", "rnum", "qname", "category", "title", "year")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the stored tables as views), used by the tests. The recursive
 # walks stop at 64 levels instead of failing on a cycle.

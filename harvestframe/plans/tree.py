@@ -82,3 +82,9 @@ def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_category_crawl(spark: SparkSession, base: str) -> DataFrame:
     return W.merge_category_crawl(_cats(spark, base), _pages(spark, base))
+
+
+def topic_tagsets(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:
+    """Request files of ``size`` tags cut separately for every top-level topic."""
+    rows = E.topic_variables(_cats(spark, base), _vars(spark, base))
+    return G.grouped_batches(rows, "topic", size)

@@ -211,3 +211,31 @@ def test_leaf_load_status(spark, scale):
             state = "pending"
         want.append((i, dc, n, len(rs), last, state))
     same(catalogue.leaf_load_status(spark, base), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_topic_tagsets(spark, scale):
+    base = data_dir(scale)
+    cats = B.table(base, "categories")
+    children = {}
+    for r in cats:
+        children.setdefault(r["parent"], []).append(r)
+    topics = {r["id"] for r in cats if r["parent"] == "0"}
+    leaves_of = {}
+    for t in topics:
+        leaves, stack = set(), [(r, 1) for r in children.get(t, [])]
+        while stack:
+            r, d = stack.pop()
+            if not r["has_children"]:
+                leaves.add(r["id"])
+            else:
+                stack.extend((c, d + 1) for c in children.get(r["id"], []))
+        leaves_of[t] = leaves
+    by_cat = {}
+    for r in B.table(base, "varnames"):
+        by_cat.setdefault(r["category"], []).append(r["rnum"])
+    want = []
+    for t, leaves in leaves_of.items():
+        rnums = sorted(rn for c in leaves for rn in by_cat.get(c, []))
+        want += [(t, i // 5000, i % 5000, rn.replace(".", "")) for i, rn in enumerate(rnums)]
+    same(tree.topic_tagsets(spark, base), want)
