@@ -45,8 +45,8 @@ def job_id(body: str | Column) -> Column:
 
 
 def strip_extension(path: str | Column) -> Column:
-    """Drop the last period and what follows it, when that period is in the last segment."""
-    return F.regexp_replace(col_(path), r"\.[^./]*\z", "")
+    """Drop the last period and everything after it (a name without a period stays)."""
+    return F.regexp_replace(col_(path), r"\.[^.]*\z", "")
 
 
 def absolute_link(link: str | Column, base: str = SERVICE_BASE) -> Column:

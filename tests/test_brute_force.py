@@ -239,3 +239,73 @@ def test_topic_tagsets(spark, scale):
         rnums = sorted(rn for c in leaves for rn in by_cat.get(c, []))
         want += [(t, i // 5000, i % 5000, rn.replace(".", "")) for i, rn in enumerate(rnums)]
     same(tree.topic_tagsets(spark, base), want)
+
+
+def _tags(body):
+    out = []
+    for piece in body.split("\n"):
+        piece = piece[:-1] if piece.endswith("\r") else piece
+        piece = piece.strip()
+        if piece:
+            out.append(piece)
+    return out
+
+
+def _header(line):
+    line = line[1:] if line.startswith("\ufeff") else line
+    return (line[:-1] if line.endswith("\r") else line).split(",")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extract_tagset_check(spark, scale):
+    base = data_dir(scale)
+    headers = {r["file"]: _header(r["line"]) for r in B.table(base, "extract_lines")
+               if r["line_no"] == 0}
+    receipt = {}
+    for name, _, job in B.receipts(base):
+        receipt.setdefault(job, name)
+    sets = {}
+    for r in B.table(base, "tagset_files"):
+        stem = r["path"].rsplit(".", 1)[0] if "." in r["path"] else r["path"]
+        sets.setdefault(stem, (r["path"], r["body"]))
+    want = []
+    for f, head in headers.items():
+        parts = f.split("downloads/", 1)
+        job = parts[1].split("/")[0] if len(parts) == 2 and parts[1].split("/")[0] else None
+        path, body = sets.get(receipt.get(job), (None, ""))
+        tags = set(_tags(body))
+        want.append((f, job, path, len(tags), len(head), len(tags - set(head)),
+                     len(set(head) - tags)))
+    same(extracts.extract_tagset_check(spark, base), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_select_tagset_cells(spark, scale):
+    base = data_dir(scale)
+    files = B.table(base, "tagset_files")
+    chosen = min(r["path"] for r in files)
+    tags = set(_tags(next(r["body"] for r in files if r["path"] == chosen)))
+    by_file = {}
+    for r in B.table(base, "extract_lines"):
+        by_file.setdefault(r["file"], []).append(r)
+    want = []
+    for f, rows in by_file.items():
+        head = _header(next(r["line"] for r in rows if r["line_no"] == 0))
+        idp = head.index("A0000100") if "A0000100" in head else None
+        for r in rows:
+            if r["line_no"] == 0:
+                continue
+            line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+            fields = [x[1:-1] if len(x) >= 2 and x[0] == '"' and x[-1] == '"' else x
+                      for x in line.split(",")]
+            if len(fields) != len(head):
+                continue
+            for pos, (var, raw) in enumerate(zip(head, fields)):
+                if var in tags:
+                    value = None
+                    if raw.lstrip("-").isdigit() and raw.count("-") <= 1 and not raw.startswith("--"):
+                        v = int(raw)
+                        value = v if -2**63 <= v < 2**63 and raw.isascii() else None
+                    want.append((f, r["line_no"], pos,
+                                 fields[idp] if idp is not None else None, var, raw, value))
+    same(extracts.select_tagset_cells(spark, base), want)
