@@ -184,13 +184,16 @@ def audit_download_responses(download_responses: DataFrame,
     names = (extract_receipts.select(C.job_id("body").alias("key"), "name")
              .where(F.col("key").isNotNull())
              .groupBy("key").agg(F.collect_set("name").alias("own_names")))
-    df = with_downloads(download_responses).join(names, "key", "left")
-    own = F.exists(F.col("x.rows"),
-                   lambda r: F.coalesce(F.array_contains(F.col("own_names"), r["name"]),
-                                        F.lit(False)))
+    # Only the listed names travel to the join, not the bodies.
+    parsed = with_downloads(download_responses).select(
+        "key", "fetched_at", "status", F.col("x.n_rows").alias("n"),
+        F.transform("x.rows", lambda r: r["name"]).alias("listed"))
+    df = parsed.join(names, "key", "left")
+    own = F.exists("listed", lambda n: F.coalesce(F.array_contains(F.col("own_names"), n),
+                                                  F.lit(False)))
     lists_own = F.when(F.col("status") == "ok", own).otherwise(F.lit(False))
     return df.select("key", "fetched_at", "status",
-                     F.when(F.col("status").isin("ok", "empty"), F.col("x.n_rows"))
+                     F.when(F.col("status").isin("ok", "empty"), F.col("n"))
                      .cast("int").alias("n_rows"),
                      F.coalesce(lists_own, F.lit(False)).alias("lists_own"))
 
