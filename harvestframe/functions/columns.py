@@ -79,6 +79,21 @@ def epoch_millis(ts: str | Column) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
+LISTING_DATE = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+
+
+def listing_date(text: str | Column) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text as a zoneless timestamp; null if empty or invalid.
+
+    Built from its parts, so the session time zone (and its daylight-saving gaps) never
+    shifts the wall-clock time.
+    """
+    t = col_(text)
+    part = [F.regexp_extract(t, LISTING_DATE, i).cast("int") for i in range(1, 7)]
+    ok = F.coalesce(t.rlike(LISTING_DATE), F.lit(False))
+    return F.when(ok, F.try_make_timestamp_ntz(*part))
+
+
 def listing_request_url(leaf_id: str | Column, base: str = SERVICE_BASE) -> Column:
     """The listing request of one leaf category."""
     return F.concat(F.lit("https://" + base + LISTING_QUERY), col_(leaf_id))

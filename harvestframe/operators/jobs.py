@@ -137,28 +137,31 @@ def _not_finished(polls: DataFrame, terminal: str) -> DataFrame:
     ).where(~F.col("done"))
 
 
+def _latest_poll_micros(status_polls: DataFrame) -> int | None:
+    """The latest ``polled_at`` of the table as epoch microseconds (one scalar)."""
+    return status_polls.agg(F.max(C.epoch_micros("polled_at"))).first()[0]
+
+
 def stalled_jobs(status_polls: DataFrame, terminal: str = "S", idle_hours: int = 1) -> DataFrame:
     """Jobs that never reported ``terminal`` and have not been polled for over an hour
     before the latest poll of the table."""
     polls = R.with_status(status_polls)
-    end = status_polls.agg(F.max("polled_at")).first()[0]
-    if end is None:
-        return _not_finished(polls, terminal).limit(0).select(
-            "job", "last_poll", F.lit(None).cast("string").alias("last_state"),
-            F.lit(None).cast("string").alias("last_message"))
-    cutoff = F.lit(end).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(idle_hours)} HOURS")
-    return (_not_finished(polls, terminal).where(F.col("last_poll") < cutoff)
+    end = _latest_poll_micros(status_polls)
+    cutoff = F.lit((end if end is not None else 0) - idle_hours * 3_600_000_000)
+    return (_not_finished(polls, terminal)
+            .where(F.lit(end is not None) & (C.epoch_micros("last_poll") < cutoff))
             .select("job", "last_poll", F.col("l.state").alias("last_state"),
                     F.col("l.message").alias("last_message")))
 
 
 def poll_request_urls(status_polls: DataFrame, terminal: str = "S") -> DataFrame:
-    """The next status request of every job that has not reported ``terminal``."""
+    """The next status request of every job that has not reported ``terminal``, stamped one
+    second after the latest poll of the table."""
     polls = R.with_status(status_polls)
-    end = status_polls.agg(F.max("polled_at")).first()[0]
-    now = (F.lit(end).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND"))
+    end = _latest_poll_micros(status_polls)
+    millis = F.lit(((end or 0) + 1_000_000) // 1000).cast("bigint")
     return _not_finished(polls, terminal).select(
-        "job", C.poll_request_url("job", C.epoch_millis(now)).alias("url"))
+        "job", C.poll_request_url("job", millis).alias("url"))
 
 
 def distinct_downloads(download_responses: DataFrame) -> DataFrame:

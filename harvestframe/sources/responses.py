@@ -163,8 +163,7 @@ def download_rows(with_status: DataFrame) -> DataFrame:
     return (with_status.where(F.col("status").isin("ok", "empty"))
             .select("key", "fetched_at", F.posexplode("x.rows").alias("pos", "r"))
             .select("key", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                    F.try_to_timestamp(F.col("r.date"), F.lit("yyyy-MM-dd HH:mm:ss"))
-                    .cast("timestamp_ntz").alias("date"),
+                    C.listing_date("r.date").alias("date"),
                     F.col("r.study").alias("study"), F.col("r.name").alias("name"),
                     F.col("r.link").alias("link"), F.col("r.size").alias("size")))
 

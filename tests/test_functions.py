@@ -54,3 +54,17 @@ def test_epoch_millis_and_poll_url(spark):
     df = spark.createDataFrame([("2014-03-31 22:36:24.016352",)], "t string").select(
         F.col("t").cast("timestamp_ntz").alias("t"))
     assert df.select(C.epoch_millis("t")).first()[0] == 1396305384016
+
+
+def test_listing_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = one_col(spark, ["2014-03-09 02:30:00", "2013-02-30 01:00:00", "", "x",
+                              "2013-11-11 05:46:16", None], C.listing_date)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2014, 3, 9, 2, 30), None, None, None,
+                   dt.datetime(2013, 11, 11, 5, 46, 16), None]
