@@ -146,12 +146,12 @@ def read_extract_wide(extract_lines: DataFrame, file: str) -> DataFrame:
         raise ValueError(f"no header line for extract {file!r}")
     tags = hdr_rows[0]["tags"]
     kept = kept_lines(one)
-    names = _unique_names(tags)
+    names = unique_names(tags)
     return kept.select("line_no", *[
         C.integer_value(F.element_at("fields", i + 1)).alias(n) for i, n in enumerate(names)])
 
 
-def _unique_names(tags: list[str]) -> list[str]:
+def unique_names(tags: list[str]) -> list[str]:
     seen: dict[str, int] = {}
     out = []
     for i, t in enumerate(tags):
