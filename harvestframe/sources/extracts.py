@@ -152,6 +152,7 @@ def read_extract_wide(extract_lines: DataFrame, file: str) -> DataFrame:
 
 
 def unique_names(tags: list[str]) -> list[str]:
+    """Column names for header tags: a repeated or empty tag gets a ``_<position>`` suffix."""
     seen: dict[str, int] = {}
     out = []
     for i, t in enumerate(tags):
