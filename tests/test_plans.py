@@ -31,6 +31,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def fresh_plan(spark, job):
+    """The plan of a job as written, not reading tables cached by earlier jobs."""
+    spark.catalog.clearCache()
+    return plan_text(job(spark, data_dir("sf0.01")))
+
+
 @pytest.mark.parametrize("name", sorted(JVM_ONLY))
 def test_no_python_and_no_single_partition(spark, name):
     text = plan_text(JVM_ONLY[name](spark, data_dir("sf0.01")))
@@ -46,7 +52,7 @@ def test_xml_jobs_parse_each_body_once(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    text = plan_text(catalogue.pending_categories(spark, data_dir("sf0.01")))
+    text = fresh_plan(spark, catalogue.pending_categories)
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert any("EqualTo(has_children,true)" in p for p in pushed), pushed
