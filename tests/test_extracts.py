@@ -81,6 +81,16 @@ def test_typed_tables_written_per_file(spark, tmp_path):
     assert types["x_lo"] == "bigint" and types["text"] == "string"
     assert typed.count() == 2
     assert spark.read.parquet(str(tmp_path / "bad_lines")).count() == 1
+    # Lossless: every kept cell reads back as the integer (or text) it was written from.
+    header = BOUNDARY[0].split(",")
+    back = {r.line_no: r for r in typed.collect()}
+    for line_no, line in ((1, BOUNDARY[1]), (2, BOUNDARY[2])):
+        for tag, raw in zip(header, line.split(",")):
+            value = back[line_no][tag]
+            if types[tag] == "string":
+                assert value == raw
+            else:
+                assert value == int(raw)
 
 
 def test_strict_plan_fails_on_unfit_column(spark):
