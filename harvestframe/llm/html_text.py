@@ -177,7 +177,6 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
                 rows += [(name, page_id, *t, n) for t, n in texts.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n"])
 
-    # Copies of a page under several addresses show nothing about a template.
     content = pages.select(host().alias("host"), F.xxhash64("html").alias("page"), "html")
     found = content.mapInPandas(tokens, "host string, page long, path string, text long, n long")
     seen = F.xxhash64("page", "n")

@@ -23,7 +23,7 @@ PIECES_WITH_BLANK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}
 #: For vocabularies that drop white space.
 PIECES = re.compile(f"[^{SPACE}]+")
 
-#: Pieces that a worker remembers, about 100 MB; those beyond are encoded once per batch.
+#: Pieces that a worker remembers, about 100 MB; a fifth as many more for a while.
 REMEMBERED = 500_000
 
 
@@ -43,22 +43,19 @@ def encoder(path: str, keeps_space: bool) -> Callable[[list[str | None]], list[b
 
     def encode(texts: list[str | None]) -> list[bytes]:
         out = []
-        fresh: dict[str, bytes] = {}
+        recent: dict[str, bytes] = {}
         for i in range(0, len(texts), 256):
             cut = [pieces(t) if t else [] for t in texts[i:i + 256]]
-            new = [*{p for text in cut for p in text if p not in known and p not in fresh}]
+            if len(recent) > REMEMBERED // 5:
+                recent = {}
+            new = [*{p for text in cut for p in text if p not in known and p not in recent}]
             ids = [np.array(e.ids, "<u4").tobytes()
                    for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             room = max(0, REMEMBERED - len(known))
             known.update(zip(new[:room], ids[:room], strict=True))
-            if len(fresh) > REMEMBERED // 5:
-                fresh = {}
-            fresh.update(zip(new[room:], ids[room:], strict=True))
-            if fresh:
-                own = {p: known.get(p) or fresh.get(p) for text in cut for p in text}
-            else:
-                own = known
-            out += [b"".join(map(own.__getitem__, text)) for text in cut]
+            recent.update(zip(new[room:], ids[room:], strict=True))
+            for text in cut:
+                out.append(b"".join([known[p] if p in known else recent[p] for p in text]))
         return out
 
     return encode

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from harvestframe.llm import packing
+from harvestframe.llm import packing, tokens
 from harvestframe.llm.tokens import encoder
 
 TEXTS = ["", "Hello, world", "  two  blanks\n\n\nand lines \t tabs\r\n", "don't we'll I'M ÉTÉ naïve ß",
@@ -84,3 +84,13 @@ def test_documents_are_cut_only_when_too_long(documents):
 def test_empty_table(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packing.pack_documents(documents(), path).count() == 0
+
+
+def test_more_pieces_than_a_worker_remembers(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(tokens, "worker_state", lambda key, make: make())
+    whole = Tokenizer.from_file(path)
+    texts = [f"many different words {i} and {i * 7} in text {i % 5}" for i in range(2000)]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in tokens.encoder(path, True)(texts)]
+    assert ids == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
