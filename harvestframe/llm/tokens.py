@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from struct import pack
 
-import numpy as np
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from harvestframe.llm.common import worker_state
 
@@ -23,22 +25,58 @@ PIECES_WITH_BLANK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}
 #: For vocabularies that drop white space.
 PIECES = re.compile(f"[^{SPACE}]+")
 
+#: One Latin word, which no split pattern cuts, and at most one mark, which all cut off.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+
 #: Pieces that a worker remembers, about 100 MB; a fifth as many more for a while.
 REMEMBERED = 500_000
 
 
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """A function from single pieces to their ids.
+
+    Plain words go straight to the tokenizer's model, in the byte alphabet that it works on; this
+    skips the normalising and splitting that would leave them as they are.
+    """
+    letters = " " + "".join(filter(str.isalpha, map(chr, range(256))))
+    alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+    lower = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
+    table = {ord(c): "".join(s for s, _ in alphabet.pre_tokenize_str(c.lower() if lower else c))
+             for c in letters}
+    model = tokenizer.model.tokenize
+    plain = PLAIN.fullmatch
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        out: list[bytes] = []
+        odd: list[int] = []
+        for piece in pieces:
+            word = plain(piece)
+            if word:
+                ids = [t.id for t in model(word[1].translate(table))]
+                if word[2]:
+                    ids += [t.id for t in model(word[2])]
+                out.append(pack(f"<{len(ids)}I", *ids))
+            else:
+                odd.append(len(out))
+                out.append(b"")
+        whole = tokenizer.encode_batch_fast([pieces[i] for i in odd], add_special_tokens=False)
+        for i, found in zip(odd, whole, strict=True):
+            out[i] = pack(f"<{len(found.ids)}I", *found.ids)
+        return out
+
+    return encode
+
+
 def encoder(path: str, keeps_space: bool) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to their ids as little-endian unsigned 32-bit integers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
     def load() -> tuple:
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        return tokenizer, {}
+        return piece_encoder(tokenizer), {}
 
-    tokenizer, known = worker_state(f"pieces of {path}", load)
+    encode_pieces, known = worker_state(f"pieces of {path}", load)
     pieces = (PIECES_WITH_BLANK if keeps_space else PIECES).findall
 
     def encode(texts: list[str | None]) -> list[bytes]:
@@ -49,8 +87,7 @@ def encoder(path: str, keeps_space: bool) -> Callable[[list[str | None]], list[b
             if len(recent) > REMEMBERED // 5:
                 recent = {}
             new = [*{p for text in cut for p in text if p not in known and p not in recent}]
-            ids = [np.array(e.ids, "<u4").tobytes()
-                   for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids = encode_pieces(new)
             room = max(0, REMEMBERED - len(known))
             known.update(zip(new[:room], ids[:room], strict=True))
             recent.update(zip(new[room:], ids[room:], strict=True))

@@ -11,7 +11,7 @@ from harvestframe.llm.tokens import encoder
 
 TEXTS = ["", "Hello, world", "  two  blanks\n\n\nand lines \t tabs\r\n", "don't we'll I'M ÉTÉ naïve ß",
          "a b c　d  e", "12345 6.7e8 #hash @x <|endoftext|> </w>", "ends in blank ",
-         " \n ", "日本語 text 🙂🙂 é", "Straße ΣΑΣ ΟΔΟΣ x" * 50, "\x1c\x1d \x85 y"]
+         " \n ", "Été, Ñandú. ß! Ünder; ÿ? ÀÖØöøÿ: Don't. THE, ª º µ a.b x.. y,z º.", "a. B, ", "日本語 text 🙂🙂 é", "Straße ΣΑΣ ΟΔΟΣ x" * 50, "\x1c\x1d \x85 y"]
 
 
 @pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
