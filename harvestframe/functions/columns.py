@@ -79,7 +79,7 @@ def epoch_millis(ts: str | Column) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
-LISTING_DATE = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+LISTING_DATE = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def listing_date(text: str | Column) -> Column:

@@ -30,16 +30,14 @@ ship_by_value(__name__)
 def parse_json(body: str | Column) -> Column:
     """The body as a VARIANT, or null when it is not one complete JSON value.
 
-    ``try_parse_json`` stops after the first complete value, so an object or array must also
-    end the body: its first and last non-blank characters must be matching brackets.
+    ``try_parse_json`` stops after the first complete value. So the body is parsed as the only
+    element of an array and as the only member of an object; text after its value breaks one.
     """
     b = col_(body)
-    v = F.try_parse_json(b)
-    t = F.btrim(b, F.lit(" \t\r\n"))
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    whole = (F.when(first == "{", last == "}").when(first == "[", last == "]")
-             .otherwise(F.lit(True)))
-    return F.when(whole, v)
+    item = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}")))
+    only = F.try_variant_get(item, "$[1]", "variant").isNull()
+    return F.when(member.isNotNull() & only, F.try_variant_get(item, "$[0]", "variant"))
 
 
 def json_object(v: Column, path: str = "$") -> Column:

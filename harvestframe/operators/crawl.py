@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from harvestframe.functions import columns as C
 from harvestframe.operators.tree import starts_of, walk
 from harvestframe.sources import responses as R
-from harvestframe.sources.store import replace_table
+from harvestframe.sources.store import VersionedTable
 
 CATEGORY_COLUMNS = ["id", "parent", "label", "has_children", "declared_count"]
 
@@ -54,7 +54,7 @@ def crawl_frontier(tree_responses: DataFrame, root: str = "0") -> DataFrame:
             "last_error")
     reached = crawl_category_tree(tree_responses, root)
     todo = (reached.where("has_children").join(latest, "id", "left_anti")
-            .select("id", "parent", "depth"))
+            .groupBy("id", "parent").agg(F.min("depth").alias("depth")))
     return todo.join(errors, "id", "left").select("id", "parent", "depth", "last_error")
 
 
@@ -86,6 +86,6 @@ def merged_categories(change_log: DataFrame) -> DataFrame:
     return change_log.where(F.col("change") != "removed").select(*CATEGORY_COLUMNS)
 
 
-def write_categories(categories: DataFrame, path: str, staging: str) -> str:
-    """Store a crawled or merged category table at ``path``, replacing the old version."""
-    return replace_table(categories.select(*CATEGORY_COLUMNS), path, staging)
+def store_categories(categories: DataFrame, table: VersionedTable) -> None:
+    """Make a crawled or merged category table the table's new version."""
+    table.replace(categories.select(*CATEGORY_COLUMNS))

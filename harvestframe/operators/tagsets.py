@@ -63,7 +63,7 @@ def ordered_tags(varnames: DataFrame) -> DataFrame:
 def assign_batches(ordered: DataFrame, size: int = C.TAGSET_SIZE) -> DataFrame:
     """Consecutive batches of ``size`` ranked tags, numbered from 0."""
     return ordered.select(
-        (F.col("rank") / F.lit(size)).cast("bigint").alias("batch"),
+        F.expr(f"rank div {size}").alias("batch"),
         (F.col("rank") % F.lit(size)).cast("int").alias("pos"), "tag")
 
 

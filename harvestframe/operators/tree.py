@@ -19,12 +19,6 @@ from harvestframe.session import checkpoint_root
 
 # Levels after which a walk's frontier is checkpointed, cutting its lineage.
 CHECKPOINT_EVERY = 8
-# Deepest walk allowed; deeper means a malformed tree the cycle check could not see.
-MAX_DEPTH = 10_000
-
-
-class CycleError(RuntimeError):
-    """An id was reached again below itself."""
 
 
 def _fail_on_cycle(path: Column, node: Column) -> Column:
@@ -32,8 +26,7 @@ def _fail_on_cycle(path: Column, node: Column) -> Column:
     return F.when(F.array_contains(path, node), F.raise_error(message)).otherwise(F.lit(True))
 
 
-def walk(rows: DataFrame, starts: DataFrame, *, labels: bool = False,
-         max_depth: int = MAX_DEPTH) -> DataFrame:
+def walk(rows: DataFrame, starts: DataFrame, *, labels: bool = False) -> DataFrame:
     """Every row reached from ``starts`` (column ``start``), once per path, with its depth.
 
     Level 1 is every row whose ``parent`` equals a start; level d+1 is, for each level-d row
@@ -60,8 +53,6 @@ def walk(rows: DataFrame, starts: DataFrame, *, labels: bool = False,
     # next level reads it from there instead of recomputing its lineage.
     while level.count() > 0:
         levels.append(level)
-        if depth >= max_depth:
-            raise CycleError(f"walk deeper than {max_depth} levels")
         expand = level.where("has_children").select(
             F.col("id").alias("_p"), "start", "depth", "id_path",
             *(["label_path"] if labels else []))
@@ -181,8 +172,6 @@ def ancestor_pairs(categories: DataFrame) -> DataFrame:
             up = up.persist(StorageLevel.MEMORY_AND_DISK)
         if up.count() == 0:
             break
-        if step >= MAX_DEPTH:
-            raise CycleError(f"ancestor search deeper than {MAX_DEPTH} levels")
         found.append(up)
         frontier = up
     out = found[0]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from harvestframe import tables as T
 from harvestframe.functions import documents as D
 from harvestframe.operators import catalogue as K
-from harvestframe.session import bound_arrow_batches
 from harvestframe.sources import responses as R
 
 
@@ -61,7 +60,6 @@ def error_listing_keys(listing_responses: DataFrame) -> DataFrame:
 
     Only bodies mentioning ``<ERROR`` can have that root, so the others skip the parser.
     """
-    bound_arrow_batches(listing_responses.sparkSession)
     cand = listing_responses.where(F.col("error").isNull() & F.col("body").contains("<ERROR"))
     shaped = cand.withColumn("s", D.xml_root("body"))
     return (shaped.where(F.col("s.wellformed") & (F.col("s.root") == "ERROR"))
@@ -74,7 +72,10 @@ def over_limit_categories(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_request_urls(spark: SparkSession, base: str) -> DataFrame:
-    listings = R.with_listing_status(T.read_table(spark, base, T.LISTING_RESPONSES))
+    # Only listings of pending leaves are parsed.
+    pending = K.pending_categories(_cats(spark, base), _vars(spark, base))
+    listings = R.with_listing_status(T.read_table(spark, base, T.LISTING_RESPONSES).join(
+        pending.select(F.col("id").alias("key")), "key", "left_semi"))
     ok = listings.where(F.col("status") == "ok").select(F.col("key").alias("id"))
     return K.listing_request_urls(_cats(spark, base), _vars(spark, base), ok)
 

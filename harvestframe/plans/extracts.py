@@ -2,39 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestframe import tables as T
 from harvestframe.operators import extracts as Q
+from harvestframe.session import scratch_path
 from harvestframe.sources import extracts as X
+from harvestframe.sources import typed_extracts as W
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return T.read_table(spark, base, T.EXTRACT_LINES)
 
 
-def read_extract_cells(spark: SparkSession, base: str) -> DataFrame:
+def _dest(spark: SparkSession, dest: str | None) -> str:
+    return dest or scratch_path(spark, "extracts")
+
+
+def read_extract_cells(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """The cells of all files; lines with a wrong field count are stored below ``dest``."""
+    W.write_bad_lines(_lines(spark, base), _dest(spark, dest))
     return X.read_extract_cells(_lines(spark, base))
 
 
-def read_extract_wide(spark: SparkSession, base: str, file: str | None = None) -> DataFrame:
-    """One file as a wide table; by default the file with the fewest header columns."""
-    lines = _lines(spark, base)
-    if file is None:
-        first = (X.headers(lines).orderBy("n_columns", "file").select("file").first())
-        if first is None:
-            raise ValueError("no extract files")
-        file = first["file"]
-    return X.read_extract_wide(lines, file)
+def read_extract_wide(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Write every file as a wide table below ``dest`` and return where each one is."""
+    return W.write_wide_extracts(_lines(spark, base), _dest(spark, dest))
 
 
 def extract_manifest(spark: SparkSession, base: str) -> DataFrame:
     return X.extract_manifest(_lines(spark, base))
 
 
-def extract_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    return X.bad_lines(_lines(spark, base))
+def extract_bad_lines(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Store the lines with a wrong field count below ``dest``, where typed tables go too."""
+    return W.write_bad_lines(_lines(spark, base), _dest(spark, dest))
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -45,8 +50,9 @@ def plan_dtypes(spark: SparkSession, base: str) -> DataFrame:
     return Q.plan_dtypes(_lines(spark, base))
 
 
-def narrow_extracts(spark: SparkSession, base: str) -> DataFrame:
-    return Q.narrow_extracts(_lines(spark, base))
+def narrow_extracts(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Write each file as a typed table below ``dest`` and return the chosen types."""
+    return W.write_typed_extracts(_lines(spark, base), _dest(spark, dest))
 
 
 def dtype_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -57,8 +63,12 @@ def approx_value_cardinality(spark: SparkSession, base: str) -> DataFrame:
     return Q.approx_value_cardinality(_lines(spark, base))
 
 
-def stitch_extracts(spark: SparkSession, base: str) -> DataFrame:
-    return Q.stitch_extracts(_lines(spark, base))
+def stitch_extracts(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Store the stitched table below ``dest`` and return it from there."""
+    path = f"{_dest(spark, dest)}/stitched-{uuid.uuid4().hex[:8]}"
+    stitched = Q.stitch_extracts(_lines(spark, base))
+    stitched.write.parquet(path)
+    return spark.read.schema(stitched.schema).parquet(path)
 
 
 def value_frequencies(spark: SparkSession, base: str) -> DataFrame:

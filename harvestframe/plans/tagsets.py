@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestframe import tables as T
 from harvestframe.operators import tagsets as G
+from harvestframe.session import scratch_path
+from harvestframe.sources.tagset_files import write_bodies
 
 
 def _vars(spark: SparkSession, base: str) -> DataFrame:
@@ -24,9 +28,14 @@ def assign_batches(spark: SparkSession, base: str, size: int = 5000) -> DataFram
     return G.assign_batches(G.ordered_tags(_vars(spark, base)), size)
 
 
-def write_tagset_files(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:
-    """The request files' contents; ``sources.tagset_files.write_bodies`` writes them out."""
-    return G.tagset_bodies(G.assign_batches(G.ordered_tags(_vars(spark, base)), size))
+def write_tagset_files(spark: SparkSession, base: str, size: int = 5000,
+                       dest: str | None = None) -> DataFrame:
+    """Write the request files below ``dest`` and return their names and bodies."""
+    dest = dest or scratch_path(spark, "request-files")
+    bodies = G.tagset_bodies(G.assign_batches(G.ordered_tags(_vars(spark, base)), size))
+    bodies = bodies.persist()
+    write_bodies(bodies, dest).write.parquet(f"{dest}/_manifest-{uuid.uuid4().hex[:8]}")
+    return bodies
 
 
 def read_tagsets(spark: SparkSession, base: str) -> DataFrame:

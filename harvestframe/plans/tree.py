@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestframe import tables as T
 from harvestframe.operators import crawl as W
 from harvestframe.operators import tagsets as G
 from harvestframe.operators import tree as E
+from harvestframe.session import scratch_path
 from harvestframe.sources import responses as R
+from harvestframe.sources.store import VersionedTable
 
 
 def _cats(spark: SparkSession, base: str) -> DataFrame:
@@ -72,16 +76,30 @@ def parse_categories(spark: SparkSession, base: str) -> DataFrame:
     return R.parse_categories(_pages(spark, base))
 
 
-def crawl_category_tree(spark: SparkSession, base: str) -> DataFrame:
-    return W.crawl_category_tree(_pages(spark, base))
+def crawl_category_tree(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Crawl the fetched pages, and store the categories and the unusable pages below ``dest``."""
+    dest = dest or scratch_path(spark, "crawl")
+    pages = _pages(spark, base)
+    W.unusable_pages(pages).write.parquet(f"{dest}/unusable_pages-{uuid.uuid4().hex[:8]}")
+    crawled = W.crawl_category_tree(pages)
+    W.store_categories(crawled, VersionedTable(spark, f"{dest}/categories",
+                                               T.SCHEMAS[T.CATEGORIES]))
+    return crawled
 
 
 def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
     return W.crawl_frontier(_pages(spark, base))
 
 
-def merge_category_crawl(spark: SparkSession, base: str) -> DataFrame:
-    return W.merge_category_crawl(_cats(spark, base), _pages(spark, base))
+def merge_category_crawl(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Merge a crawl into the stored categories; ``dest`` gets the new table and the change log."""
+    dest = dest or scratch_path(spark, "merge")
+    log_path = f"{dest}/changes-{uuid.uuid4().hex[:8]}"
+    W.merge_category_crawl(_cats(spark, base), _pages(spark, base)).write.parquet(log_path)
+    log = spark.read.parquet(log_path)
+    W.store_categories(W.merged_categories(log), VersionedTable(
+        spark, f"{dest}/categories", T.SCHEMAS[T.CATEGORIES]))
+    return log
 
 
 def topic_tagsets(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:

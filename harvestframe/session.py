@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    # An object that repeats a key is valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -35,8 +36,8 @@ def build_session(master: str | None = None, app_name: str = "harvestframe",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the session's ``spark.checkpoint.dir``. Only when the session has none (a local
-    run) is a fresh local folder made and registered.
+    Taken from the session's ``spark.checkpoint.dir``. Only when the session has none is a new
+    folder below the warehouse registered, which all executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -47,9 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir() or current
     if not current:
-        local = tempfile.mkdtemp(prefix="harvestframe-ckpt-")
-        sc.setCheckpointDir(local)
-        current = sc.getCheckpointDir() or local
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/checkpoints")
+        current = sc.getCheckpointDir()
     return current
 
 
@@ -69,22 +70,3 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
-
-
-ARROW_BATCH_BYTES = 64 << 20
-
-
-def bound_arrow_batches(spark: SparkSession, limit: int = ARROW_BATCH_BYTES) -> None:
-    """Cap the bytes of each Arrow batch sent to Python workers.
-
-    Documents reach megabytes each, so a batch of the default 10,000 rows could need
-    gigabytes in one worker. A lower setting made by the user is kept.
-    """
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    current = spark.conf.get(key, None)
-    try:
-        value = int(str(current).rstrip("bB")) if current is not None else None
-    except ValueError:
-        value = None
-    if value is None or value > limit:
-        spark.conf.set(key, str(limit))

@@ -117,13 +117,14 @@ def extract_manifest(extract_lines: DataFrame) -> DataFrame:
     """Per file: columns, data lines, rejected and repeated lines, id column, BOM, CRLF, quoting."""
     hdr = headers(extract_lines)
     lines = data_lines(extract_lines).join(hdr.select("file", "n_columns"), "file", "left")
-    per_text = lines.groupBy("file", "line").agg(
+    per_text = lines.groupBy("file", F.sha2("line", 256).alias("text")).agg(
         F.count(F.lit(1)).alias("n"),
+        F.bool_or(F.col("line").startswith(F.lit('"'))).alias("quoted"),
         F.count_if(F.col("n_fields") != F.col("n_columns")).alias("bad"))
     per_file = per_text.groupBy("file").agg(
         F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_texts"),
         F.sum("bad").alias("n_bad"),
-        F.bool_or(F.col("line").startswith(F.lit('"'))).alias("quoted"))
+        F.bool_or("quoted").alias("quoted"))
     return hdr.join(per_file, "file", "left").select(
         "file", "n_columns",
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
@@ -134,30 +135,16 @@ def extract_manifest(extract_lines: DataFrame) -> DataFrame:
         F.coalesce("quoted", F.lit(False)).alias("quoted"))
 
 
-def read_extract_wide(extract_lines: DataFrame, file: str) -> DataFrame:
-    """One extract file as a wide table: one bigint column per header tag, kept lines only.
-
-    Repeated tags get a ``_<pos>`` suffix so that column names stay unique. Text that is not
-    an integer becomes null.
-    """
-    one = extract_lines.where(F.col("file") == file)
-    hdr_rows = headers(one).select("tags").collect()
-    if not hdr_rows:
-        raise ValueError(f"no header line for extract {file!r}")
-    tags = hdr_rows[0]["tags"]
-    kept = kept_lines(one)
-    names = unique_names(tags)
-    return kept.select("line_no", *[
-        C.integer_value(F.element_at("fields", i + 1)).alias(n) for i, n in enumerate(names)])
-
-
 def unique_names(tags: list[str]) -> list[str]:
-    """Column names for header tags: a repeated or empty tag gets a ``_<position>`` suffix."""
-    seen: dict[str, int] = {}
+    """Column names for header tags, unique whatever their case: a repeated or empty tag gets its
+    position appended."""
+    seen = {"line_no"}
     out = []
-    for i, t in enumerate(tags):
-        name = t if t and t not in seen and t != "line_no" else f"{t}_{i}"
-        seen[t] = seen.get(t, 0) + 1
+    for i, tag in enumerate(tags):
+        name = tag
+        while not name or name.lower() in seen:
+            name = f"{name}_{i}"
+        seen.add(name.lower())
         out.append(name)
     return out
 

@@ -5,7 +5,7 @@ The caller supplies ``make_client``, called once per partition, so each task hol
 ``fetch(key) -> str`` and may offer ``fetch_many(keys) -> list[(body, error)]`` to batch
 requests. A failed fetch becomes a row with ``error`` set, never a failed task. Spark may run a
 partition again after a lost executor, so fetches must be idempotent; store the responses (for
-example with ``write_table``) before parsing them, so that parsing never fetches twice.
+example as a Parquet table) before parsing them, so that parsing never fetches twice.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from harvestframe.functions import columns as C
 from harvestframe.functions import documents as D
-from harvestframe.session import bound_arrow_batches
 
 # ---------------------------------------------------------------------------------------------
 # Tree pages (JSON)
@@ -80,7 +79,6 @@ def latest_usable_pages(tree_responses: DataFrame) -> DataFrame:
 
 def with_listing(responses: DataFrame) -> DataFrame:
     """Add the parsed listing ``x`` (shape and rows) to listing responses."""
-    bound_arrow_batches(responses.sparkSession)
     x = F.when(F.col("error").isNull() & F.col("body").isNotNull(),
                D.xml_rows("body", D.LISTING_FIELDS))
     return responses.withColumn("x", x)
@@ -130,7 +128,6 @@ def parse_variables(listing_responses: DataFrame) -> DataFrame:
 
 def latest_responses(listing_responses: DataFrame) -> DataFrame:
     """Per key, the latest well-formed response (ties: smallest body) and the rows seen."""
-    bound_arrow_batches(listing_responses.sparkSession)
     shape = F.when(F.col("error").isNull() & F.col("body").isNotNull(), D.xml_root("body"))
     df = listing_responses.withColumn("s", shape)
     candidate = F.coalesce(F.col("s.wellformed"), F.lit(False))
@@ -147,7 +144,6 @@ def latest_responses(listing_responses: DataFrame) -> DataFrame:
 
 
 def with_downloads(responses: DataFrame) -> DataFrame:
-    bound_arrow_batches(responses.sparkSession)
     failed = F.col("error").isNotNull() | F.col("body").isNull()
     x = F.when(~failed, D.xml_rows("body", D.DOWNLOAD_FIELDS))
     status = (F.when(failed, F.lit("fetch_error"))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from harvestframe.functions import documents as D
 from harvestframe.functions.shipping import ship_by_value
+from harvestframe.operators import catalogue as K
 from harvestframe.operators.loading import listing_variable_rows
 from harvestframe.sources import responses as R
 from harvestframe.sources.store import CommitStore
@@ -30,12 +31,15 @@ CHOSEN_SCHEMA = "key string, fetched_at timestamp_ntz, body string"
 
 def _first_response(key: tuple, pdfs: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(pdfs)
-    if state.exists or not frames:
+    if state.exists:
         return
-    pdf = pd.concat(frames).sort_values(["fetched_at", "body"], kind="stable")
-    state.update((True,))
-    yield pdf.iloc[:1][["key", "fetched_at", "body"]]
+    first = None
+    for pdf in pdfs:  # keeps one response, however many a key has
+        own = pdf if first is None else pd.concat([first, pdf])
+        first = own.sort_values(["fetched_at", "body"], kind="stable").iloc[:1]
+    if first is not None:
+        state.update((True,))
+        yield first[["key", "fetched_at", "body"]]
 
 
 def first_per_key(responses: DataFrame) -> DataFrame:
@@ -84,15 +88,21 @@ def unusable_listings(listing_responses: DataFrame, pending: DataFrame) -> DataF
             .select("key", "fetched_at", "status", "error"))
 
 
-def start_store_sink(df: DataFrame, store: CommitStore, checkpoint: str, prefix: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Commit each micro-batch as run ``<prefix>-<batch id>`` of a ``CommitStore``.
+def start_varnames_load(listing_responses: DataFrame, categories: DataFrame, store: CommitStore,
+                        checkpoint: str, prefix: str = "stream",
+                        available_now: bool = True) -> StreamingQuery:
+    """Load each pending leaf's first usable listing; batch ``n`` is run ``<prefix>-<n>``.
 
-    A replayed batch keeps its id and rewrites the same run, so rows are committed once.
+    What is pending is judged without this stream's own runs. A batch that is replayed after a
+    crash therefore finds its leaves pending again and rewrites its run with the same rows; leaves
+    of earlier batches are known to the stream's state and add nothing.
     """
+    loaded = store.read(without=f"{prefix}-")
+    rows = variable_rows(listing_responses, K.pending_categories(categories, loaded))
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.commit(batch, f"{prefix}-{batch_id:010d}")
 
-    w = df.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()

@@ -28,29 +28,15 @@ SCHEMAS = {
 }
 
 
-# Tables whose rows carry heavy per-row work: documents to parse, or extract lines that each
-# explode into thousands of cells.
-HEAVY_ROWS = {TREE_RESPONSES, LISTING_RESPONSES, STATUS_POLLS, DOWNLOAD_RESPONSES, EXTRACT_LINES}
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than cores.
+def read_table(spark: SparkSession, base: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Read one stored table (a Parquet file or folder) below ``base``.
 
-    A Parquet row group is never split, so a small file of heavy rows would otherwise be
-    parsed or exploded by one task. Large inputs already scan in many splits and are left
-    as they are, without a shuffle.
+    ``partitions`` deals the rows out anew, for a table whose few row groups hold many heavy rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet file or folder) below ``base``."""
     df = spark.read.parquet(table_path(base, name))
-    return spread(df) if name in HEAVY_ROWS else df
+    return df.repartition(partitions) if partitions else df

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from survey_tables import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -12,10 +13,6 @@ if ROOT not in sys.path:
 os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="hf-test-ckpt-")
@@ -23,6 +20,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.ansi.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())

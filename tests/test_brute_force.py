@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from harvestframe import tables as T
 from harvestframe.plans import catalogue, extracts, jobs, tree
-from tests import brute as B
-from tests.compare import _key, _norm
-from tests.conftest import data_dir
+import plain_survey_rules as B
+from duckdb_comparison import _key, _norm
+from survey_tables import data_dir
 
 SCALES = ["sf0.01", "odd"]
 

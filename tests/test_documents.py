@@ -97,3 +97,21 @@ def test_status_poll_audit(spark):
     parsed = R.parse_job_status(polls).collect()
     assert len(parsed) == 3
     assert {r.message for r in parsed} == {"", "m"}
+
+
+def test_json_must_be_one_complete_value(spark):
+    # Made-up bodies; only the last three are one valid JSON value.
+    bodies = ['{"nodes":[]}}', '{"nodes":[]} {"x":1}', "12 abc", "1,2", "1],[2", '{"a":1}],[{"b":2}',
+              "", "[1", "12", ' {"nodes": []} ', '{"nodes":[], "nodes":[]}']
+    df = responses(spark, [(str(i), b, None) for i, b in enumerate(bodies)])
+    got = {int(r.key): r.status for r in R.audit_tree_responses(df).collect()}
+    assert [got[i] for i in range(8)] == ["malformed"] * 8
+    assert (got[8], got[9], got[10]) == ("unexpected_shape", "empty", "empty")
+
+
+def test_second_sixty_is_no_date(spark):
+    from harvestframe.functions.columns import listing_date
+
+    df = spark.createDataFrame([("2014-01-01 00:00:60",), ("2014-01-01 00:00:59",)], "t string")
+    assert [r[0] for r in df.select(listing_date("t")).collect()] == [
+        None, dt.datetime(2014, 1, 1, 0, 0, 59)]

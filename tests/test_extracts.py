@@ -4,7 +4,11 @@ import pytest
 
 from harvestframe.operators import extracts as Q
 from harvestframe.sources import extracts as X
-from harvestframe.sources.typed_extracts import write_typed_extracts
+from harvestframe.sources.typed_extracts import (
+    table_folder,
+    write_typed_extracts,
+    write_wide_extracts,
+)
 
 BOUNDARY = [
     "b,h_lo,h_hi,h,l_lo,l_hi,l,x_lo,x_hi,blank,fraction,text",
@@ -75,12 +79,12 @@ def test_typed_tables_written_per_file(spark, tmp_path):
     df = lines(spark, {"f.csv": BOUNDARY + ["1,2"]})
     plan = write_typed_extracts(df, str(tmp_path))
     assert plan.count() == 12
-    typed = spark.read.parquet(str(tmp_path / "tables" / "f.csv"))
+    typed = spark.read.parquet(str(tmp_path / "tables" / table_folder("f.csv")))
     types = dict(typed.dtypes)
     assert types["b"] == "tinyint" and types["h"] == "smallint" and types["l"] == "int"
     assert types["x_lo"] == "bigint" and types["text"] == "string"
     assert typed.count() == 2
-    assert spark.read.parquet(str(tmp_path / "bad_lines")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "bad_lines-*")).count() == 1
     # Lossless: every kept cell reads back as the integer (or text) it was written from.
     header = BOUNDARY[0].split(",")
     back = {r.line_no: r for r in typed.collect()}
@@ -98,10 +102,16 @@ def test_strict_plan_fails_on_unfit_column(spark):
         Q.plan_dtypes(lines(spark, {"f.csv": BOUNDARY}), strict=True).collect()
 
 
-def test_wide_read_and_select(spark):
-    df = lines(spark, {"w.csv": ["A0000100,B1,B2,B2", "1,2,x,4", "5,6,7"]})
-    wide = X.read_extract_wide(df, "w.csv")
-    assert wide.columns == ["line_no", "A0000100", "B1", "B2", "B2_3"]
-    assert [tuple(r) for r in wide.collect()] == [(1, 1, 2, None, 4)]
+def test_every_file_is_read_wide(spark, tmp_path):
+    df = lines(spark, {"w.csv": ["A0000100,B1,B2,B2,b1", "1,2,x,4,9", "5,6,7"],
+                       "a/b.csv": ["C1", "8", "9"], "a__b.csv": ["D1"]})
+    found = {r.file: r for r in write_wide_extracts(df, str(tmp_path)).collect()}
+    assert {f: (r.n_columns, r.n_lines) for f, r in found.items()} == {
+        "w.csv": (5, 1), "a/b.csv": (1, 2), "a__b.csv": (1, 0)}
+    wide = spark.read.parquet(found["w.csv"].path)
+    assert wide.columns == ["line_no", "A0000100", "B1", "B2", "B2_3", "b1_4"]
+    assert [tuple(r) for r in wide.collect()] == [(1, 1, 2, None, 4, 9)]
+    other = spark.read.parquet(found["a/b.csv"].path)
+    assert sorted(tuple(r) for r in other.collect()) == [(1, 8), (2, 9)]
     picked = X.select_wide(wide, ["B1", "ZZ"])
     assert picked.columns == ["line_no", "B1"]

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from harvestframe.plans import catalogue, extracts, jobs, tagsets, tree
-from tests.conftest import data_dir
+from survey_tables import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestframe.functions import columns as C
 from harvestframe.operators import tagsets as G
-from tests import brute as B
+import plain_survey_rules as B
 
 
 def test_written_bodies_read_back_as_the_ranked_tags(spark):

@@ -53,3 +53,37 @@ def test_first_arrival_kept_and_repeats_dropped(spark, tmp_path):
     finished = run(S.finished_jobs(land(spark, tmp_path / "again", [b1, b2])), tmp_path,
                    "finished", S.FINISHED_SCHEMA, spark).collect()
     assert [(r.job, r.finished_at) for r in finished] == [("J", t(10))]
+
+
+def test_varnames_load_survives_a_crash_after_its_commit(spark, tmp_path):
+    """The sink commits, then dies before the stream records the batch; a restart replays it."""
+    import pytest
+
+    from harvestframe import tables as T
+    from harvestframe.sources.store import CommitStore
+    from harvestframe.streaming import loaders as L
+
+    class Dying(CommitStore):
+        def commit(self, rows, run_id):
+            super().commit(rows, run_id)
+            raise RuntimeError("made-up crash")
+
+    def listing(rnum):
+        return f"<DATA><ROW><RNUM>{rnum}</RNUM><QNAME>Q</QNAME><TITLE>t</TITLE><YEAR>2001</YEAR></ROW></DATA>"
+
+    cats = spark.createDataFrame([(i, "0", "a", False, 1) for i in "12"], T.SCHEMAS[T.CATEGORIES])
+
+    def land(key, rnum):
+        spark.createDataFrame([(key, listing(rnum), None, None)], T.SCHEMAS[T.LISTING_RESPONSES]) \
+            .write.mode("append").parquet(str(tmp_path / "landing"))
+        return spark.readStream.schema(T.SCHEMAS[T.LISTING_RESPONSES]).parquet(str(tmp_path / "landing"))
+
+    def start(kind, stream):
+        store = kind(spark, str(tmp_path / "store"), T.SCHEMAS[T.VARNAMES])
+        L.start_varnames_load(stream, cats, store, str(tmp_path / "checkpoint")).awaitTermination()
+        return sorted(r.rnum for r in store.read().collect())
+
+    with pytest.raises(Exception, match="made-up crash"):
+        start(Dying, land("1", "A1.00"))
+    assert start(CommitStore, land("2", "B1.00")) == ["A1.00", "B1.00"]
+    assert start(CommitStore, land("1", "C1.00")) == ["A1.00", "B1.00"]

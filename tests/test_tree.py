@@ -4,8 +4,11 @@ import datetime as dt
 
 import pytest
 
+from harvestframe import tables as T
 from harvestframe.operators import crawl as W
+from harvestframe.operators import tagsets as G
 from harvestframe.operators import tree as E
+from harvestframe.sources.store import VersionedTable
 
 CAT_SCHEMA = "id string, parent string, label string, has_children boolean, declared_count bigint"
 
@@ -102,11 +105,41 @@ def test_crawl_uses_latest_usable_page_and_requested_parent(spark):
     assert W.crawl_frontier(pages).count() == 0
 
 
-def test_write_categories_replaces_the_table_it_was_built_from(spark, tmp_path):
-    path = str(tmp_path / "categories")
-    sample(spark).write.parquet(path)
-    current = spark.read.parquet(path)
-    merged = current.where("id <> '9'")
-    W.write_categories(merged, path, str(tmp_path / "staging"))
-    ids = sorted(r.id for r in spark.read.parquet(path).select("id").distinct().collect())
+def test_categories_are_replaced_by_what_was_built_from_them(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "categories"), T.SCHEMAS[T.CATEGORIES])
+    W.store_categories(sample(spark), table)
+    W.store_categories(table.read().where("id <> '9'"), table)
+    # A version whose writer died has no success marker and stays invisible.
+    sample(spark).write.parquet(str(tmp_path / "categories" / "run-99999999999999999999-x"))
+    (tmp_path / "categories" / "run-99999999999999999999-x" / "_SUCCESS").unlink()
+    ids = {r.id for r in table.read().select("id").distinct().collect()}
     assert "9" not in ids and "111" in ids
+
+
+def page(*children):
+    nodes = ", ".join(f'{{"label": "n{i}", "id": {i}.0, "count": 1, "hasChildren": true}}' for i in children)
+    return f'{{"id": 1.0, "nodes": [{nodes}]}}'
+
+
+def test_frontier_lists_a_node_reached_twice_once(spark):
+    t = dt.datetime(2014, 1, 1)
+    pages = spark.createDataFrame(
+        [("0", page(1, 2), None, t), ("1", page(3), None, t), ("2", page(3), None, t),
+         ("3", page(4), None, t), ("4", None, "HTTP 502", t)],
+        "key string, body string, error string, fetched_at timestamp_ntz")
+    got = [tuple(r) for r in W.crawl_frontier(pages).collect()]
+    assert got == [("4", "3", 3, "HTTP 502")]
+    only_errors = W.crawl_frontier(pages.where("key = '4'")).collect()
+    assert [tuple(r) for r in only_errors] == [("0", None, 0, None)]
+
+
+def test_subtrees_return_their_variables(spark):
+    cats = spark.createDataFrame(
+        [("1", "0", "a", True, 9), ("2", "1", "b", False, 9000), ("3", "0", "c", False, 1)],
+        T.SCHEMAS[T.CATEGORIES])
+    names = spark.createDataFrame([("A1.00", "q", "2", "t", "2001"), ("B1.00", "q", "3", "t", "2001")],
+                                  T.SCHEMAS[T.VARNAMES])
+    found = E.subtree_variables(cats, names, "1")
+    assert [r.rnum for r in found.collect()] == ["A1.00"]
+    batches = G.assign_batches(G.ordered_tags(found)).collect()
+    assert [tuple(r) for r in batches] == [(0, 0, "A100")]
