@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from harvestframe.functions.shipping import ship_by_value
+from harvestframe.session import local_path
 
 ship_by_value(__name__)
 
@@ -49,4 +50,5 @@ def write_bodies(bodies: DataFrame, dest: str) -> DataFrame:
 
     The manifest is lazy: the files are written when it is evaluated.
     """
-    return bodies.select("file_name", "body").mapInPandas(_writer(dest), MANIFEST_SCHEMA)
+    return bodies.select("file_name", "body").mapInPandas(
+        _writer(local_path(dest) or dest), MANIFEST_SCHEMA)
