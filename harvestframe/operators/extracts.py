@@ -8,6 +8,7 @@ file has its own schema; the loop runs over files (metadata), never over rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from harvestframe.functions import columns as C
 from harvestframe.operators.tagsets import read_tagsets, stored_tags
 from harvestframe.sources import extracts as X
 
+#: Lines of one respondent that a single task takes when files are stitched.
+HOT_LINES = 10_000
+
 
 def profile_columns(extract_lines: DataFrame) -> DataFrame:
     """Per file and column: kept cells, non-integer cells and the integer range."""
@@ -87,21 +91,34 @@ def approx_value_cardinality(extract_lines: DataFrame, rsd: float = 0.01) -> Dat
         F.coalesce("d", F.lit(0)).cast("double").alias("approx_distinct"))
 
 
-def source_cells(extract_lines: DataFrame) -> DataFrame:
-    """Cells of files with a respondent id column, other than the id field itself."""
-    kept = X.kept_lines(extract_lines).where(F.col("id_pos") > 0)
-    z = kept.select("file", "line_no", "row_id", "id_pos",
-                    F.posexplode(F.arrays_zip(F.col("tags").alias("variable"),
-                                              F.col("fields").alias("raw"))).alias("pos", "c"))
-    return z.where(F.col("pos") != F.col("id_pos") - 1).select(
-        "file", "line_no", "row_id", F.col("pos").cast("int").alias("pos"),
-        F.col("c.variable").alias("variable"), F.col("c.raw").alias("raw"))
+def source_cells(lines: DataFrame, hdr: DataFrame) -> DataFrame:
+    """``row_id, variable, raw`` of each field of ``lines`` but the respondent id itself."""
+    cells = F.arrays_zip(F.col("tags").alias("variable"),
+                         F.transform(X.data_fields("line"), C.unquote).alias("raw"))
+    z = lines.join(hdr.select("file", "tags", "id_pos"), "file").select(
+        "row_id", "id_pos", F.posexplode(cells).alias("pos", "c"))
+    return z.where(F.col("pos") != F.col("id_pos") - 1).select("row_id", "c.variable", "c.raw")
 
 
 def stitch_extracts(extract_lines: DataFrame) -> DataFrame:
-    """One row per (respondent, variable) over all files, checking that the files agree."""
-    src = source_cells(extract_lines)
-    agg = src.groupBy("row_id", "variable").agg(
+    """One row per (respondent, variable) over all files, checking that the files agree.
+
+    Whole lines are brought together by respondent and only then cut into cells, as a line is
+    many times smaller than its cells with their ids and tags. Respondents with more than
+    ``HOT_LINES`` lines would overload a task; their cells are summed up where the lines lie.
+    """
+    hdr = X.headers(extract_lines)
+    lines = X.kept_lines(extract_lines, hdr).where("id_pos > 0").select("file", "row_id", "line")
+    hot = (lines.groupBy("row_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > HOT_LINES)
+           .select("row_id").persist(StorageLevel.MEMORY_AND_DISK))
+    hot.count()
+    usual = lines.join(hot, "row_id", "left_anti").repartition("row_id")
+    return _stitch(source_cells(usual, hdr)).union(
+        _stitch(source_cells(lines.join(hot, "row_id", "left_semi"), hdr)))
+
+
+def _stitch(cells: DataFrame) -> DataFrame:
+    agg = cells.groupBy("row_id", "variable").agg(
         F.count(F.lit(1)).cast("int").alias("n_sources"),
         F.min("raw").alias("lo"), F.max("raw").alias("hi"))
     agree = F.col("lo") == F.col("hi")

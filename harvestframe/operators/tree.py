@@ -144,94 +144,126 @@ def _edges(categories: DataFrame) -> DataFrame:
     return categories.select("parent", "id").distinct()
 
 
-def ancestor_pairs(categories: DataFrame) -> DataFrame:
-    """``(anc, desc)`` for every node and each id reachable from it, itself included.
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    Built upwards one edge per iteration with set semantics, so a node reached along several
-    paths counts once. Its size is the sum of the depths, a few times the node count for a
-    tree. A pair (x, x) met again on the way up is a cycle and fails the job.
+
+def _sum_upwards(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add each node's ``total`` to its parent's, from the bottom up: ``id, total, unsettled``.
+
+    A node is settled in the step after its last child, so the table keeps one row per node and
+    the steps number the height of the tree. Nodes with several parents pass nothing on. What
+    is still ``unsettled`` at the end lies on a cycle or above one.
     """
-    spark = categories.sparkSession
-    edges = _edges(categories).persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = categories.select(F.col("id")).distinct()
-    frontier = nodes.select(F.col("id").alias("anc"), F.col("id").alias("desc")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    found = [frontier]
-    step = 0
-    while True:
-        step += 1
-        up = (frontier.join(edges, frontier["anc"] == edges["id"])
-              .select(F.col("parent").alias("anc"), "desc").distinct())
-        message = F.concat(F.lit("category cycle through id "), F.col("desc"))
-        up = up.where(F.when(F.col("anc") == F.col("desc"), F.raise_error(message))
-                      .otherwise(F.lit(True)))
-        if step % CHECKPOINT_EVERY == 0:
-            checkpoint_root(spark)
-            up = up.checkpoint(eager=True)
-        else:
-            up = up.persist(StorageLevel.MEMORY_AND_DISK)
-        if up.count() == 0:
-            break
-        found.append(up)
-        frontier = up
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct().join(nodes.withColumnRenamed("id", "anc"), "anc", "left_semi")
+    parents = edges.groupBy("id").agg((F.count(F.lit(1)) == 1).alias("only_parent"))
+    up = _kept(edges.join(parents, "id"))
+    children = edges.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("unsettled"))
+    state = _kept(nodes.join(children, "id", "left").select(
+        "id", "total", F.coalesce("unsettled", F.lit(0)).alias("unsettled"),
+        F.lit(True).alias("changed")))
+    while not (settled := state.where("changed and unsettled = 0")).isEmpty():
+        given = settled.join(up, "id").groupBy(F.col("parent").alias("id")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("only_parent"), F.col("total"))).alias("more"))
+        state = _kept(state.join(given, "id", "left").select(
+            "id", (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"),
+            (F.col("unsettled") - F.coalesce("n", F.lit(0))).alias("unsettled"),
+            F.col("n").isNotNull().alias("changed")))
+    return state
+
+
+def _ancestors(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(anc, id)`` for every node above each of ``ids``, once however many paths lead there."""
+    step = _kept(edges.join(ids, "id", "left_semi").select(F.col("parent").alias("anc"), "id"))
+    found = step
+    above = edges.select(F.col("id").alias("anc"), F.col("parent").alias("next"))
+    while not step.isEmpty():
+        step = _kept(step.join(above, "anc").select(F.col("next").alias("anc"), "id").distinct())
+        found = found.union(step)
+    return found.distinct()
 
 
 def rollup_counts(categories: DataFrame, varnames: DataFrame,
                   limit: int = 5000) -> DataFrame:
-    """Stored variables under each node next to its declared count, with over-limit leaves."""
-    per_cat = varnames.groupBy(F.col("category").alias("desc")).agg(
+    """Stored variables under each node next to its declared count, with over-limit leaves.
+
+    Sums flow from child to parent. A node with several parents would be counted once per path
+    that way, so it passes nothing on; its sum is added once to each node above it instead.
+    """
+    edges = _kept(_edges(categories))
+    per_category = varnames.groupBy(F.col("category").alias("id")).agg(
         F.count(F.lit(1)).alias("n"))
-    loaded = (ancestor_pairs(categories).join(per_cat, "desc")
-              .groupBy("anc").agg(F.sum("n").alias("loaded_count")))
-    nodes = categories.groupBy("id").agg(
+    nodes = categories.select("id").distinct().join(per_category, "id", "left").select(
+        "id", F.coalesce("n", F.lit(0)).alias("total"))
+    sums = _sum_upwards(nodes, edges)
+    if not sums.where("unsettled > 0").isEmpty():
+        raise ValueError(f"category cycle through id {category_cycles(categories).first().id}")
+
+    shared = edges.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    from_shared = (_ancestors(shared, edges).join(sums, "id")
+                   .groupBy(F.col("anc").alias("id")).agg(F.sum("total").alias("shared_total")))
+    facts = categories.groupBy("id").agg(
         F.max("declared_count").alias("declared_count"),
         F.bool_or(~F.col("has_children") & (F.col("declared_count") > limit)).alias("over"))
-    return (nodes.join(loaded.withColumnRenamed("anc", "id"), "id", "left")
+    return (facts.join(sums, "id").join(from_shared, "id", "left")
             .select("id", "declared_count",
-                    F.coalesce("loaded_count", F.lit(0)).cast("bigint").alias("loaded_count"),
+                    (F.col("total") + F.coalesce("shared_total", F.lit(0))).alias("loaded_count"),
                     F.coalesce("over", F.lit(False)).alias("over_limit")))
 
 
+def _trim(edges: DataFrame) -> DataFrame:
+    """Drop nodes that nothing leads to or that lead nowhere, until only others are left."""
+    edges = _kept(edges)
+    before = edges.count()
+    while True:
+        sources = edges.select(F.col("src").alias("dst")).distinct()
+        targets = edges.select(F.col("dst").alias("src")).distinct()
+        edges = _kept(edges.join(targets, "src", "left_semi").join(sources, "dst", "left_semi")
+                      .select("src", "dst"))
+        after = edges.count()
+        if after == before:
+            return edges
+        before = after
+
+
+def _lowest_source(edges: DataFrame) -> DataFrame:
+    """``id, low``: for each node the smallest id among itself and the nodes that reach it."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    state = _kept(nodes.select("id", F.col("id").alias("low"), F.lit(True).alias("changed")))
+    while not (changed := state.where("changed")).isEmpty():
+        given = changed.join(edges, F.col("id") == F.col("src")).groupBy(
+            F.col("dst").alias("id")).agg(F.min("low").alias("given"))
+        state = _kept(state.join(given, "id", "left").select(
+            "id", F.least("low", "given").alias("low"),
+            F.coalesce(F.col("given") < F.col("low"), F.lit(False)).alias("changed")))
+    return state.select("id", "low")
+
+
 def category_cycles(categories: DataFrame) -> DataFrame:
     """Distinct ids that can reach themselves along parent-to-id edges.
 
-    Nodes with no incoming or no outgoing edge in the remaining graph cannot lie on a cycle
-    and are peeled off round by round; reachability is then closed over the small remainder.
+    Nodes that cannot lie on a cycle are trimmed off first, which leaves nothing of a sound
+    tree. In the rest, every node learns the smallest id that reaches it. The nodes that also
+    reach that id form a strongly connected part with it; its inner edges lie on cycles. The
+    parts found are taken out, and the search goes on. Every table has one row per node or edge.
     """
-    spark = categories.sparkSession
-    edges = _edges(categories).select(F.col("parent").alias("src"), F.col("id").alias("dst"))
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    count = edges.count()
-    while True:
-        has_out = edges.select(F.col("src").alias("n")).distinct()
-        has_in = edges.select(F.col("dst").alias("n")).distinct()
-        kept = (edges.join(has_in.withColumnRenamed("n", "src"), "src", "left_semi")
-                .join(has_out.withColumnRenamed("n", "dst"), "dst", "left_semi")
-                .select("src", "dst"))
-        checkpoint_root(spark)
-        kept = kept.checkpoint(eager=True)
-        new_count = kept.count()
-        edges = kept
-        if new_count == count:
-            break
-        count = new_count
-    reach = edges.select("src", "dst")
-    frontier = reach
-    while True:
-        step = (frontier.join(edges.select(F.col("src").alias("dst"), F.col("dst").alias("nxt")),
-                              "dst")
-                .select("src", F.col("nxt").alias("dst")).distinct()
-                .join(reach, ["src", "dst"], "left_anti"))
-        step = step.checkpoint(eager=True)
-        if step.isEmpty():
-            break
-        reach = reach.unionByName(step).checkpoint(eager=True)
-        frontier = step
-    return reach.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct()
+    edges = _trim(_edges(categories).select(F.col("parent").alias("src"), F.col("id").alias("dst")))
+    found = edges.select(F.col("dst").alias("id")).limit(0)
+    while not edges.isEmpty():
+        low = _lowest_source(edges)
+        inner = _kept(edges.join(low.toDF("src", "low"), "src").join(low.toDF("dst", "low"), ["dst", "low"]))
+        step = part = _kept(low.where("id = low").select("id"))
+        while not step.isEmpty():
+            step = _kept(inner.join(step.toDF("dst"), "dst", "left_semi").select(F.col("src").alias("id"))
+                         .distinct().join(part, "id", "left_anti"))
+            part = _kept(part.union(step))
+        found = _kept(found.union(
+            inner.join(part.toDF("src"), "src", "left_semi").join(part.toDF("dst"), "dst", "left_semi")
+            .select(F.col("dst").alias("id")).distinct()))
+        edges = _trim(edges.join(part.toDF("src"), "src", "left_anti")
+                      .join(part.toDF("dst"), "dst", "left_anti").select("src", "dst"))
+    return found
 
 
 def catalogue_coverage(categories: DataFrame, varnames: DataFrame, root: str = "0") -> DataFrame:

@@ -69,9 +69,9 @@ def kept_lines(extract_lines: DataFrame, hdr: DataFrame | None = None) -> DataFr
     lines = data_lines(extract_lines)
     j = lines.join(hdr.select("file", "tags", "n_columns", "id_pos"), "file")
     j = j.where(F.col("n_fields") == F.col("n_columns"))
-    fields = F.transform("fields", lambda f: C.unquote(f))
-    return j.select("file", "line_no", fields.alias("fields"), "tags", "id_pos").withColumn(
-        "row_id", F.when(F.col("id_pos") > 0, F.element_at("fields", F.col("id_pos"))))
+    row_id = F.when(F.col("id_pos") > 0, C.unquote(F.element_at("fields", F.col("id_pos"))))
+    return j.select("file", "line_no", "line", F.transform("fields", C.unquote).alias("fields"), "tags",
+                    "id_pos", row_id.alias("row_id"))
 
 
 def bad_lines(extract_lines: DataFrame) -> DataFrame:

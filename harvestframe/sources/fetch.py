@@ -57,13 +57,15 @@ def _fetch_partition(make_client: Callable[[], object], key_col: str):
 
 
 def fetch_responses(keys: DataFrame, make_client: Callable[[], object], key_col: str = "key",
-                    n_partitions: int | None = None) -> DataFrame:
+                    n_partitions: int | None = None, route_by: str | None = None) -> DataFrame:
     """One response row per distinct key: ``key, body, error, fetched_at``.
 
     Keys are spread over ``n_partitions`` tasks (the session's shuffle partitions by default),
-    which bounds the number of concurrent clients.
+    which bounds the number of concurrent clients. ``route_by`` names a column, such as the host
+    that holds a document; keys with the same value of it go to the same client.
     """
     n = n_partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = keys.select(F.col(key_col).cast("string").alias(key_col)).distinct()
-    return distinct.repartition(n, key_col).mapInPandas(
+    route = F.col(route_by or key_col).alias("_route")
+    distinct = keys.select(F.col(key_col).cast("string").alias(key_col), route).distinct()
+    return distinct.repartition(n, "_route").select(key_col).mapInPandas(
         _fetch_partition(make_client, key_col), RESPONSE_SCHEMA)
