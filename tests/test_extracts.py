@@ -56,6 +56,16 @@ def test_header_bom_crlf_quotes_and_bad_lines(spark):
     assert cover == {"7": (2, 2, 0), "9": (1, 2, 1)}
 
 
+def test_respondents_with_many_lines_are_stitched_alike(spark, monkeypatch):
+    df = lines(spark, {"a.csv": ["A0000100,B1", "7,1", "7,1", "7,1", "9,5"],
+                       "b.csv": ["C1,A0000100", "4,7"]})
+    expected = sorted(map(tuple, Q.stitch_extracts(df).collect()))
+    monkeypatch.setattr(Q, "HOT_LINES", 2)
+    assert sorted(map(tuple, Q.stitch_extracts(df).collect())) == expected
+    assert expected == [("7", "B1", "1", 1, 3, True), ("7", "C1", "4", 4, 1, True),
+                        ("9", "B1", "5", 5, 1, True)]
+
+
 def test_files_with_different_headers_keep_their_names(spark):
     df = lines(spark, {"a.csv": ["X,Y", "1,2"], "b.csv": ["Y,X", "3,4"]})
     got = sorted((r.file, r.variable, r.value) for r in X.read_extract_cells(df).collect())

@@ -65,6 +65,12 @@ def test_cycles_ignore_nodes_below_a_cycle(spark):
     assert sorted(r.id for r in E.category_cycles(g).collect()) == ["a", "b", "e"]
 
 
+def test_cycles_that_follow_each_other_are_all_found(spark):
+    pairs = [("a", "b"), ("b", "a"), ("b", "m"), ("m", "z"), ("z", "y"), ("y", "z")]
+    g = cats(spark, [(child, parent, None, True, 0) for parent, child in pairs])
+    assert sorted(r.id for r in E.category_cycles(g).collect()) == ["a", "b", "y", "z"]
+
+
 def test_rollup_counts_each_leaf_once(spark):
     var = spark.createDataFrame(
         [("A1", "q", "5", "t", "2001"), ("A2", "q", "5", "t", "2001"),
