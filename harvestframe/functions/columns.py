@@ -44,6 +44,12 @@ def job_id(body: str | Column) -> Column:
     return F.when(b.startswith(F.lit("job:")), F.substring(b, 5, 1 << 30))
 
 
+def download_job(file: str | Column) -> Column:
+    """The job whose archive an extract file comes from: the segment after ``downloads/``."""
+    job = F.regexp_extract(col_(file), r"(?:^|/)downloads/([^/]+)", 1)
+    return F.when(job != "", job)
+
+
 def strip_extension(path: str | Column) -> Column:
     """Drop the last period and everything after it (a name without a period stays)."""
     return F.regexp_replace(col_(path), r"\.[^.]*\z", "")

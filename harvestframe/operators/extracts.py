@@ -8,6 +8,8 @@ file has its own schema; the loop runs over files (metadata), never over rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,8 +102,11 @@ def source_cells(lines: DataFrame, hdr: DataFrame) -> DataFrame:
     return z.where(F.col("pos") != F.col("id_pos") - 1).select("row_id", "c.variable", "c.raw")
 
 
-def stitch_extracts(extract_lines: DataFrame) -> DataFrame:
-    """One row per (respondent, variable) over all files, checking that the files agree.
+def by_respondent(extract_lines: DataFrame,
+                  summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise`` over the cells ``row_id, variable, raw`` of all files with respondent ids.
+
+    It must group by ``row_id``, and may group by more columns.
 
     Whole lines are brought together by respondent and only then cut into cells, as a line is
     many times smaller than its cells with their ids and tags. Respondents with more than
@@ -113,8 +118,13 @@ def stitch_extracts(extract_lines: DataFrame) -> DataFrame:
            .select("row_id").persist(StorageLevel.MEMORY_AND_DISK))
     hot.count()
     usual = lines.join(hot, "row_id", "left_anti").repartition("row_id")
-    return _stitch(source_cells(usual, hdr)).union(
-        _stitch(source_cells(lines.join(hot, "row_id", "left_semi"), hdr)))
+    return summarise(source_cells(usual, hdr)).union(
+        summarise(source_cells(lines.join(hot, "row_id", "left_semi"), hdr)))
+
+
+def stitch_extracts(extract_lines: DataFrame) -> DataFrame:
+    """One row per (respondent, variable) over all files, checking that the files agree."""
+    return by_respondent(extract_lines, _stitch)
 
 
 def _stitch(cells: DataFrame) -> DataFrame:
@@ -185,9 +195,7 @@ def extract_tagset_check(extract_lines: DataFrame, extract_receipts: DataFrame,
                          tagset_files: DataFrame) -> DataFrame:
     """Requested tags missing from each extract's header, and header tags nobody requested."""
     hdr = X.headers(extract_lines).select(
-        "file", "tags", "n_columns",
-        F.regexp_extract("file", r"(?:^|/)downloads/([^/]+)", 1).alias("job"))
-    hdr = hdr.withColumn("job", F.when(F.col("job") != "", F.col("job")))
+        "file", "tags", "n_columns", C.download_job("file").alias("job"))
     receipts = (extract_receipts.select(C.job_id("body").alias("job"), "name")
                 .where(F.col("job").isNotNull())
                 .groupBy("job").agg(F.min("name").alias("name")))

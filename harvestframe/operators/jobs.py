@@ -175,6 +175,41 @@ def distinct_downloads(download_responses: DataFrame) -> DataFrame:
         "name", "url", "first_date", F.col("f.size").alias("size"), "n_listed")
 
 
+def job_status_history(status_polls: DataFrame) -> DataFrame:
+    """Every readable poll of every job once, however often it was delivered: the first to arrive."""
+    polls = R.with_status(status_polls).where("s.readable")
+    first = polls.groupBy("job", "polled_at").agg(F.min(F.struct(
+        "arrived_at", "body", "s.name", "s.state", "s.message")).alias("f"))
+    return first.select("job", "polled_at", "f.name", "f.state", "f.message", "f.arrived_at")
+
+
+#: How far a request file can come, in order.
+STAGES = ("new", "rejected", "accepted", "finished", "offered", "unpacked")
+
+
+def tagset_progress(tagset_files: DataFrame, extract_receipts: DataFrame, status_polls: DataFrame,
+                    download_responses: DataFrame, extract_lines: DataFrame,
+                    terminal: str = "S") -> DataFrame:
+    """Each request file's submissions and the furthest of ``STAGES`` that one of them reached."""
+    sent = extract_receipts.groupBy("name").agg(F.count(F.lit(1)).alias("n_submissions"),
+                                                F.max("submitted_at").alias("last_submitted"))
+    jobs = (receipt_job_ids(extract_receipts).where("accepted").select("name", "job").distinct())
+    offered = R.download_rows(R.with_downloads(download_responses)).select(
+        "name", F.col("key").alias("job"))
+    unpacked = extract_lines.select("file").distinct().select(C.download_job("file").alias("job"))
+    reached = [sent, jobs, jobs.join(completed_jobs(status_polls, terminal), "job", "left_semi"),
+               jobs.join(offered, ["name", "job"], "left_semi"), jobs.join(unpacked, "job", "left_semi")]
+    marks = reached[0].select("name", F.lit(1).alias("stage"))
+    for stage, found in enumerate(reached[1:], 2):
+        marks = marks.union(found.select("name", F.lit(stage)))
+    furthest = marks.groupBy("name").agg(F.max("stage").alias("stage"))
+    files = tagset_files.select("path", C.strip_extension("path").alias("name"))
+    return files.join(sent, "name", "left").join(furthest, "name", "left").select(
+        "path", "name", F.coalesce("n_submissions", F.lit(0).cast("bigint")).alias("n_submissions"),
+        "last_submitted",
+        F.get(F.array(*map(F.lit, STAGES)), F.coalesce("stage", F.lit(0))).alias("stage"))
+
+
 def link_job(url_col: str = "url") -> F.Column:
     """The path segment right after the last ``downloads`` segment of a URL, else null."""
     segs = F.split(F.col(url_col), "/")
@@ -286,3 +321,8 @@ SELECT job, polled_at, arrived_at, status,
        coalesce(status = 'ok' AND body_job IS DISTINCT FROM job, false) AS other_job
 FROM b
 """
+
+JOB_STATUS_HISTORY_SQL = _POLLS + """
+SELECT job, polled_at, name, state, message, arrived_at FROM r WHERE readable
+QUALIFY row_number() OVER (PARTITION BY job, polled_at ORDER BY arrived_at, body) = 1
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestframe import tables as T
 from harvestframe.operators import extracts as Q
+from harvestframe.operators import survey as S
 from harvestframe.session import scratch_path
 from harvestframe.sources import extracts as X
 from harvestframe.sources import typed_extracts as W
@@ -102,3 +103,22 @@ def extract_tagset_check(spark: SparkSession, base: str) -> DataFrame:
     return Q.extract_tagset_check(_lines(spark, base),
                                   T.read_table(spark, base, T.EXTRACT_RECEIPTS),
                                   T.read_table(spark, base, T.TAGSET_FILES))
+
+
+def typed_extract_tables(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Write each file as a typed table below ``dest``, read all of them back and total them."""
+    dest = _dest(spark, dest)
+    W.write_typed_extracts(_lines(spark, base), dest)
+    return W.total_tables(spark, X.headers(_lines(spark, base)), dest)
+
+
+def extract_codebook(spark: SparkSession, base: str) -> DataFrame:
+    return S.extract_codebook(_lines(spark, base), T.read_table(spark, base, T.VARNAMES))
+
+
+def round_participation(spark: SparkSession, base: str) -> DataFrame:
+    return S.round_participation(_lines(spark, base), T.read_table(spark, base, T.VARNAMES))
+
+
+def question_panel(spark: SparkSession, base: str) -> DataFrame:
+    return S.question_panel(_lines(spark, base), T.read_table(spark, base, T.VARNAMES))

@@ -73,3 +73,13 @@ def parse_job_status(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_status_polls(spark: SparkSession, base: str) -> DataFrame:
     return R.audit_status_polls(_polls(spark, base))
+
+
+def job_status_history(spark: SparkSession, base: str) -> DataFrame:
+    return J.job_status_history(_polls(spark, base))
+
+
+def tagset_progress(spark: SparkSession, base: str) -> DataFrame:
+    return J.tagset_progress(
+        T.read_table(spark, base, T.TAGSET_FILES), T.read_table(spark, base, T.EXTRACT_RECEIPTS),
+        _polls(spark, base), _downloads(spark, base), T.read_table(spark, base, T.EXTRACT_LINES))

@@ -1,10 +1,11 @@
-"""Jobs without reference SQL against the plain-Python versions in tests/brute.py."""
+"""Jobs without reference SQL against the plain-Python versions of their rules."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from harvestframe import tables as T
 from harvestframe.plans import catalogue, extracts, jobs, tree
+from harvestframe.sources.store import VersionedTable
 import plain_survey_rules as B
 from duckdb_comparison import _key, _norm
 from survey_tables import data_dir
@@ -173,9 +174,93 @@ def test_sync_appends_latest_usable_listing_of_pending_leaves(spark, scale, tmp_
     assert loading.sync_varnames(spark, base, root).count() == 0
 
 
-def test_tables_spread_only_when_narrow(spark):
-    df = T.read_table(spark, data_dir("sf0.01"), T.STATUS_POLLS)
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_tables_are_dealt_out_on_request(spark):
+    df = T.read_table(spark, data_dir("sf0.01"), T.STATUS_POLLS, partitions=5)
+    assert df.rdd.getNumPartitions() == 5
+
+
+def latest_listings(base, statuses):
+    """The rows (rnum, qname, key, title, year) of each key's latest usable listing."""
+    best = {}
+    for r in B.table(base, "listing_responses"):
+        if B.listing_status(r)[0] in statuses:
+            order = (-r["fetched_at"].timestamp(), r["body"])
+            best[r["key"]] = min(best.get(r["key"], order), order)
+    return {k: [(B.first_text(row, "RNUM"), B.first_text(row, "QNAME"), k, B.first_text(row, "TITLE"),
+                 B.first_text(row, "YEAR")) for row in B.parse_xml(body) if row.tag == "ROW"]
+            for k, (_, body) in best.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refresh_varnames(spark, scale, tmp_path):
+    from harvestframe.plans import loading
+
+    base, dest = data_dir(scale), str(tmp_path)
+    listed = latest_listings(base, ("ok",))
+    old, others = {}, []
+    for r in B.table(base, "varnames"):
+        row = (r["rnum"], r["qname"], r["category"], r["title"], r["year"])
+        if r["category"] in listed:
+            old.setdefault((r["category"], r["rnum"]), set()).add((row[1], *row[3:]))
+        else:
+            others.append(row)
+    new = {}
+    for row in (row for rows in listed.values() for row in rows):
+        new.setdefault((row[2], row[0]), (row[1], *row[3:]))
+    want = [(*k, "removed" if k not in new else "added" if k not in old
+             else "same" if old[k] == {new[k]} else "changed", *new.get(k, (None,) * 3))
+            for k in old.keys() | new.keys()]
+    same(loading.refresh_varnames(spark, base, dest), want)
+    table = VersionedTable(spark, f"{dest}/varnames", T.SCHEMAS[T.VARNAMES]).read()
+    same(table, others + [row for rows in listed.values() for row in rows])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rebuild_catalogue(spark, scale, tmp_path):
+    from harvestframe.plans import loading
+
+    base = data_dir(scale)
+    reached, _ = B.crawl(base)
+    leaves = {r[0] for r in reached if not r[3]}
+    want = [row for k, rows in latest_listings(base, ("ok", "empty")).items() if k in leaves for row in rows]
+    same(loading.rebuild_catalogue(spark, base, str(tmp_path)), want)
+    files = list((tmp_path / "request_files").iterdir())
+    assert sum(len(f.read_text().split("\n")) for f in files) == len(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tagset_progress(spark, scale):
+    base = data_dir(scale)
+    done = B.completed(base)
+    offered = {(r["name"], r["key"]) for r in B.download_rows(base)}
+    unpacked = {r["file"].partition("downloads/")[2].partition("/")[0]
+                for r in B.table(base, "extract_lines")}
+    want = []
+    for path in (r["path"] for r in B.table(base, "tagset_files")):
+        name = path.rpartition(".")[0] or path
+        sent = [r["submitted_at"] for r in B.table(base, "extract_receipts") if r["name"] == name]
+        own = {job for n, _, job in B.receipts(base) if n == name}
+        stage = ("unpacked" if own & unpacked else "offered" if any((name, j) in offered for j in own)
+                 else "finished" if own & done.keys() else "accepted" if own
+                 else "rejected" if sent else "new")
+        want.append((path, name, len(sent), max(sent, default=None), stage))
+    same(jobs.tagset_progress(spark, base), want)
+
+
+def test_typed_tables_are_totalled(spark, tmp_path):
+    base = data_dir("sf0.001")
+    got = {r.file: r for r in extracts.typed_extract_tables(spark, base, str(tmp_path)).collect()}
+    cells = extracts.read_extract_cells(spark, base)
+    typed = cells.groupBy("file", "pos").agg(
+        F.bool_and(F.col("value").isNotNull()).alias("ok"), F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("s"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+    for file, row in got.items():
+        own = [c for c in typed if c.file == file]
+        numbers = [c for c in own if c.ok]
+        assert row.total == sum(c.s for c in numbers)
+        assert row.n_rows == max((c.n for c in own), default=0)
+        assert row.n_string == row.n_columns - len(numbers)
+        assert row.n_narrow == sum(c.lo >= -2**31 and c.hi < 2**31 for c in numbers)
 
 
 @pytest.mark.parametrize("scale", SCALES)
