@@ -61,7 +61,9 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
     ``lengths`` are distinct and positive. All but ``SETTLED`` words of the budget are shared out
     evenly over the lengths, from the longest down, each making up for the rounding before it.
-    For the rest, a table of the sums that the remaining documents can reach finds the best.
+    For the rest, a table of the sums that the remaining documents can reach finds the best. It
+    ends at twice the rest, as taking nothing more is nearer than any sum beyond. Of two sums
+    equally near, the smaller is taken.
     """
     order = np.argsort(-lengths)
     n, c = lengths[order].tolist(), counts[order].tolist()
@@ -75,18 +77,20 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         take[i] = min(count, max(0, (ideal // total - used) // length))
         used += take[i] * length
     rest = budget - used
-    step_of = np.full(rest + 1, -1)
+    most = 2 * rest
+    step_of = np.full(most + 1, -1)
     step_of[0] = 0
     steps = [(0, 0)]
     for i, length in enumerate(n):
-        free, power = min(c[i] - take[i], rest // length), 1
+        free, power = min(c[i] - take[i], most // length), 1
         while free > 0 and step_of[rest] < 0:
             k = min(power, free)
             new = (step_of[:-k * length] >= 0) & (step_of[k * length:] < 0)
             step_of[k * length:][new] = len(steps)
             steps.append((i, k))
             free, power = free - k, power * 2
-    at = int(np.flatnonzero(step_of >= 0)[-1])
+    sums = np.flatnonzero(step_of >= 0)
+    at = int(sums[np.abs(sums - rest).argmin()])
     while at:
         i, k = steps[step_of[at]]
         take[i] += k

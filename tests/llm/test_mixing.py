@@ -30,7 +30,12 @@ def test_small_budgets_are_met_as_well_as_any_choice_can():
         budget = draw.randrange(max(sums) + 1)
         take = mixing.fit_counts(np.array(lengths), np.array(counts), budget)
         assert (take >= 0).all() and (take <= counts).all()
-        assert take @ lengths == max(s for s in sums if s <= budget)
+        assert take @ lengths == min(sums, key=lambda s: (abs(s - budget), s))
+
+
+def test_a_single_long_document_is_taken_for_a_target_just_below_it():
+    assert mixing.fit_counts(np.array([20_000]), np.array([1]), 19_000).tolist() == [1]
+    assert mixing.fit_counts(np.array([1, 100]), np.array([1, 1]), 60).tolist() == [0, 1]
 
 
 def test_large_budgets_are_met_exactly():
