@@ -203,8 +203,10 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS,
 
 def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
-    """Each document's fingerprint and group: doc_id, text_hash, fingerprint, component_id.
+    """Each document's fingerprint and group: doc_id, text_hash, fingerprint, root, component_id.
 
+    ``root`` is a fingerprint of the group and tells it from all others, even where unlike texts
+    share a doc_id.
     ``component_id`` is the smallest doc_id that can be reached over links of at most
     ``max_bits`` differing bits, its own included. Texts without words, null ones too, share the
     fingerprint 0 and are linked like any others. Repeated rows each get a row. A null doc_id
@@ -219,10 +221,11 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = stored(distinct.join(roots, "fingerprint"), "linked-fingerprints")
     named = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
-    alone = distinct.join(rooted.select("fingerprint"), "fingerprint", "left_anti")
+    groups = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    alone = distinct.join(rooted.select("fingerprint"), "fingerprint", "left_anti") \
+        .select("fingerprint", F.col("fingerprint").alias("root"), "first_doc")
     return prints.join(groups.union(alone), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+        "doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -231,9 +234,8 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = near_groups(documents, shingle_words, max_bits)
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))) \
-        .agg(F.min(own).alias("own")).select(F.col("own.doc_id").alias("_doc"),
-                                             F.col("own.text_hash").alias("_hash"))
+        .groupBy("root").agg(F.min(own).alias("own")).select(F.col("own.doc_id").alias("_doc"),
+                                                    F.col("own.text_hash").alias("_hash"))
     text_hash = F.xxhash64("text")
     kept = documents.withColumn("_text_hash", text_hash).join(
         stored(chosen, "kept-documents"), F.col("doc_id").eqNullSafe(F.col("_doc"))

@@ -74,6 +74,11 @@ def test_groups_of_documents(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in want})
 
 
+def test_unlike_texts_under_one_id_both_stay(documents):
+    rows = [(1, "a short note about ships in the old harbour"), (1, "quite other words on bread and butter")]
+    assert simhash.keep_one_per_group(documents(*rows)).count() == 2
+
+
 def test_empty_table(documents):
     assert simhash.near_groups(documents()).count() == 0
 
