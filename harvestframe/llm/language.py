@@ -22,7 +22,6 @@ from harvestframe.llm.common import worker_state
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Stands before each word, as in the vocabulary.
 START = "▁"
-LONGEST_PIECE = 6
 #: Longer runs of letters are scored in parts, so that no probability underflows.
 LONGEST_WORD = 24
 UNKNOWN = "und"
@@ -42,8 +41,7 @@ def read_vocabulary(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return [*dict.fromkeys(p for p in pieces if len(p) <= LONGEST_PIECE
-                           and LETTERS.fullmatch(p.removeprefix(START) or "a"))]
+    return [*dict.fromkeys(p for p in pieces if LETTERS.fullmatch(p.removeprefix(START) or "a"))]
 
 
 def words_of(text: str) -> list[str]:
@@ -60,15 +58,16 @@ def lattices(words: list[str], index: dict[str, int]) -> Iterator[tuple[np.ndarr
     Ids count from 2. A letter that the vocabulary lacks has id 1; other strings have id 0.
     """
     lengths = np.array([len(w) for w in words])
-    get = index.get
+    get, longest_piece = index.get, max(map(len, index), default=1)
     for n in np.unique(lengths):
         where = np.flatnonzero(lengths == n)
         for part in np.array_split(where, -(-len(where) // 20_000)):
             size = int(n) + 1
+            longest = min(longest_piece, size)
             spans = [(i, min(i + k, size) if i + k <= size else i) for i in range(size)
-                     for k in range(1, LONGEST_PIECE + 1)]
+                     for k in range(1, longest + 1)]
             ids = np.array([get(w[a:b], 0) for w in (START + words[p] for p in part.tolist())
-                            for a, b in spans], np.int32).reshape(len(part), size, LONGEST_PIECE)
+                            for a, b in spans], np.int32).reshape(len(part), size, longest)
             single = ids[:, :, 0]
             single[single == 0] = 1
             yield part, ids
@@ -76,11 +75,11 @@ def lattices(words: list[str], index: dict[str, int]) -> Iterator[tuple[np.ndarr
 
 def forward(ids: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """sums[word, end, language]: the probability of all cuts of the word up to ``end``."""
-    n, size, _ = ids.shape
+    n, size, longest = ids.shape
     sums = np.zeros((n, size + 1, pieces.shape[1]))
     sums[:, 0] = 1
     for end in range(1, size + 1):
-        for k in range(1, min(LONGEST_PIECE, end) + 1):
+        for k in range(1, min(longest, end) + 1):
             sums[:, end] += sums[:, end - k] * pieces[ids[:, end - k, k - 1]]
     return sums
 
@@ -96,11 +95,11 @@ def fit_pieces(words: list[str], counts: np.ndarray, index: dict[str, int],
         expected = np.full(size, SMOOTHING)
         for part, ids in own:
             sums = forward(ids, prob[:, None])[:, :, 0]
-            n, length, _ = ids.shape
+            n, length, longest = ids.shape
             after = np.zeros((n, length + 1))
             after[:, length] = counts[part] / sums[:, length]
             for start in range(length - 1, -1, -1):
-                for k in range(1, min(LONGEST_PIECE, length - start) + 1):
+                for k in range(1, min(longest, length - start) + 1):
                     piece = ids[:, start, k - 1]
                     through = prob[piece] * after[:, start + k]
                     after[:, start] += through

@@ -16,12 +16,12 @@ def all_cuts(word, prob):
     if not word:
         return 1.0
     return sum(prob.get(word[:k], 0) * all_cuts(word[k:], prob)
-               for k in range(1, min(len(word), language.LONGEST_PIECE) + 1))
+               for k in range(1, len(word) + 1))
 
 
 def test_forward_pass_sums_all_cuts():
     draw = random.Random(0)
-    pieces = ["▁", "▁a", "a", "b", "c", "ab", "bc", "abc", "cab", "▁ab", "bcab"]
+    pieces = ["▁", "▁a", "a", "b", "c", "ab", "bc", "abc", "cab", "▁ab", "bcab", "bcabcabc"]
     prob = {p: draw.random() / 5 for p in pieces}
     index = {p: i + 2 for i, p in enumerate(pieces)}
     table = np.array([[0.0], [0.01], *[[prob[p]] for p in pieces]])
@@ -33,6 +33,11 @@ def test_forward_pass_sums_all_cuts():
         assert got[i] == pytest.approx(all_cuts("▁" + word, prob | {"x": 0.01}))
 
 
+def test_vocabulary_keeps_its_long_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert max(map(len, language.read_vocabulary(path))) > 10
+
+
 def test_fitting_raises_the_likelihood():
     index = {p: i + 2 for i, p in enumerate(["▁", "▁th", "e", "th", "t", "h", "ing", "i", "n", "g"])}
     words, counts = ["the", "thing", "het"], np.array([9.0, 5.0, 1.0])
