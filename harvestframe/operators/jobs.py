@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestframe.functions import columns as C
+from harvestframe.operators.times import last_before, overlapping_pairs
 from harvestframe.sources import responses as R
 
 
@@ -183,6 +184,23 @@ def job_status_history(status_polls: DataFrame) -> DataFrame:
     return first.select("job", "polled_at", "f.name", "f.state", "f.message", "f.arrived_at")
 
 
+def job_state_at_listing(download_responses: DataFrame, status_polls: DataFrame) -> DataFrame:
+    """What each job had last reported when its download listing was fetched."""
+    listings = download_responses.select(F.col("key").alias("job"), "fetched_at")
+    polls = job_status_history(status_polls).select("job", "polled_at", "state", "message")
+    return last_before(listings, polls, "job", "fetched_at", "polled_at").select(
+        "job", "fetched_at", "event.polled_at", "event.state", "event.message")
+
+
+def concurrent_jobs(status_polls: DataFrame, terminal: str = "S") -> DataFrame:
+    """The pairs of jobs that ran at the same time. A job runs from its first poll until it finished,
+    or else until its last poll."""
+    runs = job_timeline(status_polls, terminal).select(
+        "job", "first_poll", F.coalesce("finished_at", "last_poll").alias("ended_at"))
+    return overlapping_pairs(runs, "job", "first_poll", "ended_at").select(
+        F.col("first").alias("job_a"), F.col("second").alias("job_b"), "overlap_start", "overlap_end")
+
+
 #: How far a request file can come, in order.
 STAGES = ("new", "rejected", "accepted", "finished", "offered", "unpacked")
 
@@ -326,3 +344,17 @@ JOB_STATUS_HISTORY_SQL = _POLLS + """
 SELECT job, polled_at, name, state, message, arrived_at FROM r WHERE readable
 QUALIFY row_number() OVER (PARTITION BY job, polled_at ORDER BY arrived_at, body) = 1
 """
+
+JOB_STATE_AT_LISTING_SQL = _POLLS + """
+, h AS (SELECT job, polled_at, state, message FROM r WHERE readable
+        QUALIFY row_number() OVER (PARTITION BY job, polled_at ORDER BY arrived_at, body) = 1)
+SELECT d.key AS job, d.fetched_at, h.polled_at, h.state, h.message
+FROM download_responses d ASOF LEFT JOIN h ON h.job = d.key AND d.fetched_at >= h.polled_at
+"""
+
+CONCURRENT_JOBS_SQL = _POLLS + """
+, t AS (SELECT job, min(polled_at) AS a, coalesce(min(polled_at) FILTER (WHERE readable AND state = 'S'),
+                                                  max(polled_at)) AS z FROM r GROUP BY job)
+SELECT x.job AS job_a, y.job AS job_b, greatest(x.a, y.a) AS overlap_start, least(x.z, y.z) AS overlap_end
+FROM t x JOIN t y ON x.job < y.job AND x.a <= y.z AND y.a <= x.z
+"""

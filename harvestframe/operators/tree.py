@@ -302,6 +302,27 @@ def topic_variables(categories: DataFrame, varnames: DataFrame, root: str = "0")
         "topic", "rnum", "qname", "category", "title", "year")
 
 
+def topic_leaves(categories: DataFrame, root: str = "0") -> DataFrame:
+    """``topic, category``: the leaves below each top-level topic, or the topic if it is one itself."""
+    topics = categories.where(F.col("parent") == root)
+    reached = walk(categories, topics.select(F.col("id").alias("start")).distinct())
+    return reached.where(~F.col("has_children")).select("start", "id").union(
+        topics.where(~F.col("has_children")).select("id", "id")).distinct().toDF("topic", "category")
+
+
+def variables_by_topic_year(categories: DataFrame, varnames: DataFrame, root: str = "0") -> DataFrame:
+    """Distinct variables by topic and year, by each alone, and in all, with flags that mark totals.
+
+    Stored rows outside every topic count under a null topic, which a total's null is not.
+    """
+    rows = varnames.join(topic_leaves(categories, root), "category", "left")
+    sets = [[F.col("topic"), F.col("year")], [F.col("topic")], [F.col("year")], []]
+    totals = rows.groupingSets(sets, "topic", "year").agg(
+        (F.grouping("topic") == 1).alias("all_topics"), (F.grouping("year") == 1).alias("all_years"),
+        F.count_distinct("rnum").alias("n_variables"), F.count(F.lit(1)).alias("n_rows"))
+    return totals.where("n_rows > 0").select("topic", "year", "all_topics", "all_years", "n_variables")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the stored tables as views), used by the tests. The recursive
 # walks stop at 64 levels instead of failing on a cycle.
@@ -405,3 +426,18 @@ SELECT t.id, t.label, coalesce(agg.n_leaves, 0) AS n_leaves, coalesce(agg.n_load
        coalesce(agg.declared, 0) AS declared, coalesce(agg.stored, 0) AS stored
 FROM t LEFT JOIN agg ON agg.start = t.id
 """
+
+VARIABLES_BY_TOPIC_YEAR_SQL = """
+WITH RECURSIVE w(start, id, has_children, depth) AS (
+  SELECT id, id, has_children, 0 FROM categories WHERE parent = '0'
+  UNION ALL
+  SELECT w.start, c.id, c.has_children, w.depth + 1 FROM w JOIN categories c ON c.parent = w.id
+  WHERE w.depth < 64 AND (w.has_children OR w.depth = 0)),
+leaves AS (SELECT DISTINCT start AS topic, id FROM w WHERE NOT has_children),
+v AS (SELECT l.topic, v.year, v.rnum FROM varnames v LEFT JOIN leaves l ON l.id = v.category)
+SELECT topic, year, false AS all_topics, false AS all_years, count(DISTINCT rnum) AS n_variables
+FROM v GROUP BY topic, year
+UNION ALL SELECT topic, NULL, false, true, count(DISTINCT rnum) FROM v GROUP BY topic
+UNION ALL SELECT NULL, year, true, false, count(DISTINCT rnum) FROM v GROUP BY year
+UNION ALL SELECT NULL, NULL, true, true, count(DISTINCT rnum) FROM v HAVING count(*) > 0
+"""

@@ -122,3 +122,11 @@ def round_participation(spark: SparkSession, base: str) -> DataFrame:
 
 def question_panel(spark: SparkSession, base: str) -> DataFrame:
     return S.question_panel(_lines(spark, base), T.read_table(spark, base, T.VARNAMES))
+
+
+def answer_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return S.answer_transitions(_lines(spark, base), T.read_table(spark, base, T.VARNAMES))
+
+
+def question_years(spark: SparkSession, base: str) -> DataFrame:
+    return S.question_years(T.read_table(spark, base, T.VARNAMES))

@@ -83,3 +83,11 @@ def tagset_progress(spark: SparkSession, base: str) -> DataFrame:
     return J.tagset_progress(
         T.read_table(spark, base, T.TAGSET_FILES), T.read_table(spark, base, T.EXTRACT_RECEIPTS),
         _polls(spark, base), _downloads(spark, base), T.read_table(spark, base, T.EXTRACT_LINES))
+
+
+def job_state_at_listing(spark: SparkSession, base: str) -> DataFrame:
+    return J.job_state_at_listing(_downloads(spark, base), _polls(spark, base))
+
+
+def concurrent_jobs(spark: SparkSession, base: str) -> DataFrame:
+    return J.concurrent_jobs(_polls(spark, base))

@@ -106,3 +106,7 @@ def topic_tagsets(spark: SparkSession, base: str, size: int = 5000) -> DataFrame
     """Request files of ``size`` tags cut separately for every top-level topic."""
     rows = E.topic_variables(_cats(spark, base), _vars(spark, base))
     return G.grouped_batches(rows, "topic", size)
+
+
+def variables_by_topic_year(spark: SparkSession, base: str) -> DataFrame:
+    return E.variables_by_topic_year(_cats(spark, base), _vars(spark, base))
