@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestframe import tables as T
 from harvestframe.operators import extracts as Q
+from harvestframe.operators import summaries as M
 from harvestframe.operators import survey as S
 from harvestframe.session import scratch_path
 from harvestframe.sources import extracts as X
@@ -130,3 +131,17 @@ def answer_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def question_years(spark: SparkSession, base: str) -> DataFrame:
     return S.question_years(T.read_table(spark, base, T.VARNAMES))
+
+
+def approx_shared_respondents(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Compare all files by the summaries below ``dest``, after adding those of new files."""
+    store = M.respondent_store(spark, f"{_dest(spark, dest)}/respondents")
+    M.add_files(_lines(spark, base), M.respondent_summaries, store)
+    return M.shared_respondents(store.read())
+
+
+def variable_quantiles(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Quantiles from the summaries below ``dest``, after adding those of new files."""
+    store = M.answer_store(spark, f"{_dest(spark, dest)}/answers")
+    M.add_files(_lines(spark, base), M.answer_summaries, store)
+    return M.variable_quantiles(store.read())
