@@ -110,7 +110,7 @@ def typed_extract_tables(spark: SparkSession, base: str, dest: str | None = None
     """Write each file as a typed table below ``dest``, read all of them back and total them."""
     dest = _dest(spark, dest)
     W.write_typed_extracts(_lines(spark, base), dest)
-    return W.total_tables(spark, X.headers(_lines(spark, base)), dest)
+    return W.total_tables(spark, dest)
 
 
 def extract_codebook(spark: SparkSession, base: str) -> DataFrame:
