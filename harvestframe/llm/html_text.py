@@ -31,9 +31,9 @@ MIN_PAGES = 5
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b"
     r"[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,13 +54,19 @@ SCOPES = frozenset("article aside body div footer form header html li main nav s
 CHROME = frozenset("nav aside footer form button select menu dialog head".split())
 ARTICLE = frozenset(("article", "main"))
 #: Words in class, id and role that mark parts around the article.
-CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?"
+CHROME_WORDS = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?"
     r"|nav(?:bar|igation)?|menu|breadcrumbs?|pagination|pager|side-?bar|widget|footer|masthead"
     r"|(?:site|page|top)-?header|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter"
     r"|subscribe|subscription|sign-?up|log-?in|search|share|sharing|social|related|recommended"
     r"|comments?|comment-?list|disqus|replies|respond|contentinfo|complementary|copyright|toolbar"
-    r"|skip-?link)(?:$|[\s_-])", re.IGNORECASE)
+    r"|skip-?link)")
+CHROME_NAMES = re.compile(rf"(?:^|[\s_-]){CHROME_WORDS}(?:$|[\s_-])", re.IGNORECASE)
+#: Inside an article, a name must say nothing else: "related-links" does, "related-work" doesn't.
+CHROME_NAMES_INSIDE = re.compile(
+    r"(?:^|\s)(?:(?:post|article|page|site|user|reader)[_-])?"
+    rf"{CHROME_WORDS}(?:[_-]{CHROME_WORDS})*(?:[_-](?:area|articles?|bar|block|box|buttons?|container|form"
+    r"|links?|list|panel|posts?|section|wrapper))?(?:$|\s)", re.IGNORECASE)
 
 Block = tuple[str, str, bool, bool]
 
@@ -126,8 +132,9 @@ def blocks(page: str) -> tuple[list[Block], Counter]:
         _, path, around, article = stack[-1] if stack else ("", "", False, False)
         path = f"{path}/{tag}" + (f"[{names}]" if names else "")
         # A header in an article carries its title; a page's own header is a menu bar.
+        marks = CHROME_NAMES_INSIDE if article else CHROME_NAMES
         around = (around or tag in CHROME or tag == "header" and not article
-                  or tag not in ("html", "body") and bool(names and CHROME_NAMES.search(names))
+                  or tag not in ("html", "body") and bool(names and marks.search(names))
                   or bool(HIDDEN.search(m["attributes"])))
         stack.append((tag, path, around, article or tag in ARTICLE))
         paths[path] += 1
@@ -173,7 +180,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             for name, page_id, page in zip(batch["host"], batch["page"], batch["html"], strict=True):
                 found, paths = blocks(page or "")
                 rows += [(name, page_id, p, 0, n) for p, n in paths.items()]
-                texts = Counter((b[0], token_id(b[0], b[1])) for b in found if b[2])
+                texts = Counter((b[0], token_id(b[0], b[1])) for b in found)
                 rows += [(name, page_id, *t, n) for t, n in texts.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n"])
 

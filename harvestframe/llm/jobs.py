@@ -19,7 +19,7 @@ from harvestframe.llm import (
     simhash,
 )
 from harvestframe.llm import token_files as files
-from harvestframe.llm.common import read_table
+from harvestframe.llm.common import read_table, stored
 from harvestframe.session import scratch_path
 
 
@@ -69,10 +69,9 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
     """Each document's place and checksum in token files that this job writes and reads back."""
     path = scratch_path(spark, "token-files")
     files.write_token_files(read_table(spark, base, "documents"), path,
-                                   _tokenizer("word_bpe_49k.json"), keeps_space=False)
-    index = files.read_token_index(spark, path)
-    return index.join(files.read_token_checksums(spark, path), ["file", "row"]) \
-        .select("doc_id", "start", "n_tokens", "ids_crc32")
+                            _tokenizer("word_bpe_49k.json"), keeps_space=False)
+    rows = stored(files.read_token_checksums(spark, path), "token-rows")
+    return files.with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

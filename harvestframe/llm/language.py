@@ -47,6 +47,8 @@ def read_vocabulary(path: str) -> list[str]:
 def words_of(text: str) -> list[str]:
     """The runs of letters, in lower case, long ones in parts."""
     words = LETTERS.findall(text.lower())
+    if not all(map(str.isalpha, words)):  # signs such as fractions count as neither digits nor letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(len(w) > LONGEST_WORD for w in words):
         return [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     return words

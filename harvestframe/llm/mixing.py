@@ -157,13 +157,22 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: in
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as the mix takes it, in the input's columns."""
+    """The mix itself: every document as often as the mix takes it, in the input's columns.
+
+    Rows that repeat a doc_id and its text share the copies that the mix takes of them all. Null texts
+    and documents without words never get into the mix, and an empty table gives an empty one.
+    """
     copies = mix(documents).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")) \
         .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     own = documents.withColumn("_text_hash", F.xxhash64("text"))
     found = own.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_doc"))
                      & (F.col("_text_hash") == F.col("_hash")))
-    # Repeated rows share their copies, rounded up where they don't divide.
-    each = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), each))) \
-        .select(*documents.columns)
+    single = found.where("_rows = 1").select(*documents.columns, F.col("_copies").alias("_times"))
+    # Equal rows are counted, not numbered, so that very many of them are no burden.
+    of_text = Window.partitionBy("_doc", "_hash").orderBy(*documents.columns)
+    equal = found.where("_rows > 1").groupBy(*documents.columns, "_doc", "_hash", "_copies", "_rows") \
+        .agg(F.count(F.lit(1)).alias("_n")).withColumn("_upto", F.sum("_n").over(of_text))
+    upto = [F.expr(f"{place} * _copies div _rows") for place in ("_upto", "(_upto - _n)")]
+    repeated = equal.select(*documents.columns, (upto[0] - upto[1]).alias("_times"))
+    return single.union(repeated).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int")))).select(*documents.columns)

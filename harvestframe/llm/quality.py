@@ -125,7 +125,8 @@ def measures(df: DataFrame, text: str = "text", min_kept_share: float = MIN_KEPT
             rows = [measure(t, min_kept_share)[:len(names)] for t in texts]
             yield pd.DataFrame(rows, columns=names)
 
-    return df.withColumn("quality", judge(F.col(text)))
+    # Marked so that a filter on the verdict doesn't judge each text once more.
+    return df.withColumn("quality", judge.asNondeterministic()(F.col(text)))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

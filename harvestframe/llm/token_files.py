@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -58,34 +58,48 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, keep
          "parquet.page.size": PAGE_BYTES, "parquet.page.row.count.limit": PAGE_ROWS}).parquet(path))
 
 
-def read_token_index(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's place in the stream of all ids, from the metadata columns alone:
-    doc_id, start, n_tokens, file and row (its number in the file)."""
-    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
-    rows = spark.read.parquet(path).select(
-        "doc_id", "n_tokens", part.alias("file"), F.col("_metadata.row_index").alias("row"))
+def _place() -> list[Column]:
+    """The number of a row's file, and the row's in it."""
+    return [F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file"),
+            F.col("_metadata.row_index").alias("row")]
+
+
+def with_starts(rows: DataFrame) -> DataFrame:
+    """``rows`` of token files with ``start``: the ids of all documents before each."""
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
         F.col("file").alias("_file"),
         (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))
     earlier = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")
-    return rows.withColumn("earlier", earlier).join(files, F.col("file") == F.col("_file")).select(
-        "doc_id", (F.col("before") + F.col("earlier")).alias("start"), "n_tokens", "file", "row")
+    return rows.withColumn("earlier", earlier).join(files, F.col("file") == F.col("_file")) \
+        .withColumn("start", F.col("before") + F.col("earlier")).select(*rows.columns, "start")
+
+
+def read_token_index(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's place in the stream of all ids, from the metadata columns alone:
+    file, row (its number in the file), doc_id, n_tokens and start."""
+    return with_starts(spark.read.parquet(path).select(*_place(), "doc_id", "n_tokens"))
+
+
+def read_tokens(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` of chosen documents. As files, row groups and pages are ordered by doc_id and
+    know their ranges, the others' ids are skipped unread."""
+    return spark.read.parquet(path).where(F.col("doc_id").isin(doc_ids)).select("doc_id", "ids")
 
 
 def read_token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """The CRC-32 of each document's ids as little-endian unsigned 32-bit integers: file, row,
-    ids_crc32."""
+    """file, row, doc_id, n_tokens and the CRC-32 of each document's ids as little-endian unsigned 32-bit
+    integers, ``ids_crc32``, in one pass over the files."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             stops = ids.offsets.to_numpy()
-            raw = ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+            raw = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
             sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(stops, stops[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("file"), batch.column("row"), pa.array(sums, pa.int64())],
-                ["file", "row", "ids_crc32"])
+                [*(batch.column(c) for c in ("file", "row", "doc_id", "n_tokens")), pa.array(sums, pa.int64())],
+                ["file", "row", "doc_id", "n_tokens", "ids_crc32"])
 
-    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
-    return spark.read.parquet(path).select(
-        part.alias("file"), F.col("_metadata.row_index").alias("row"), "ids") \
-        .mapInArrow(check, "file int, row long, ids_crc32 long")
+    rows = spark.read.parquet(path)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select(*_place(), "doc_id", "n_tokens", "ids").mapInArrow(
+        check, f"file int, row long, doc_id {kind}, n_tokens long, ids_crc32 long")

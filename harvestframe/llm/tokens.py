@@ -74,25 +74,24 @@ def encoder(path: str, keeps_space: bool) -> Callable[[list[str | None]], list[b
     def load() -> tuple:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        return piece_encoder(tokenizer), {}
+        return piece_encoder(tokenizer), {}, []
 
-    encode_pieces, known = worker_state(f"pieces of {path}", load)
+    encode_pieces, known, extra = worker_state(f"pieces of {path}", load)
     pieces = (PIECES_WITH_BLANK if keeps_space else PIECES).findall
 
     def encode(texts: list[str | None]) -> list[bytes]:
         out = []
-        recent: dict[str, bytes] = {}
         for i in range(0, len(texts), 256):
             cut = [pieces(t) if t else [] for t in texts[i:i + 256]]
-            if len(recent) > REMEMBERED // 5:
-                recent = {}
-            new = [*{p for text in cut for p in text if p not in known and p not in recent}]
-            ids = encode_pieces(new)
+            if len(extra) > REMEMBERED // 5:
+                for piece in extra:
+                    del known[piece]
+                extra.clear()
+            new = list(set().union(*cut).difference(known))
             room = max(0, REMEMBERED - len(known))
-            known.update(zip(new[:room], ids[:room], strict=True))
-            recent.update(zip(new[room:], ids[room:], strict=True))
-            for text in cut:
-                out.append(b"".join([known[p] if p in known else recent[p] for p in text]))
+            known.update(zip(new, encode_pieces(new), strict=True))
+            extra.extend(new[room:])
+            out += [b"".join(map(known.__getitem__, text)) for text in cut]
         return out
 
     return encode

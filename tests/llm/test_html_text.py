@@ -23,6 +23,9 @@ def test_article_without_its_surroundings():
     ("<div>a<div>b</div>c</div>", "a b c"), ("<p>open <b>bold<p>next", "open bold next"),
     ("<nav>menu</nav><p>a &am", "a &am"), ("<p>a</p><!-- cut <p>b", "a"), ("<p>1 < 2 and 3 > 2</p>", "1 < 2 and 3 > 2"),
     ("<body class='has-sidebar'><p>text</p></body>", "text"), ("<p>a<script>x", "a"),
+    ("<p title=it's>The first words don't stay.</p>", "The first words don't stay."),
+    ("<p title='a>b' data-id=menu>text</p>", "text"),
+    ("<article><p>a<div class='related-work'>b</div><div class='related-links'>c</div></article>", "a b"),
     ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"), ("</div></p>x<span>y</span>", "xy")])
 def test_odd_markup(page, want):
     assert html_text.main_text(page) == want
@@ -44,3 +47,18 @@ def test_texts_of_the_host_template_are_left_out(spark):
 
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_classes_match_a_plain_comparison_of_occurrence_vectors(spark):
+    pages = [PAGE.format(i) for i in range(7)] + [f"<nav>Top</nav><p>other {i}</p>" for i in range(6)]
+    rows = [(i, "https://a.example/", p) for i, p in enumerate(pages)]
+    found = html_text.deduce_templates(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    vectors = {}
+    for i, page in enumerate(pages):
+        texts, paths = html_text.blocks(page)
+        for token in [(path, None) for path in paths.elements()] + [(b[0], b[1]) for b in texts]:
+            vectors.setdefault(token, [0] * len(pages))[i] += 1
+    expected = {html_text.token_id(path, text) for (path, text), v in vectors.items()
+                if text and sum(map(bool, v)) >= html_text.MIN_PAGES
+                and any(w == v and t is None and path.startswith(p) for (p, t), w in vectors.items())}
+    assert set(found.first().texts) == expected and html_text.token_id("/nav", "Top") in expected

@@ -71,3 +71,8 @@ def test_held_out_texts_and_odd_rows(spark):
 def test_nothing_to_learn_from(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert language.identify_languages(documents(), path).count() == 0
+
+
+def test_signs_are_no_letters():
+    assert language.words_of("½ ² ① 12_") == []
+    assert language.words_of("Über½drei a²b") == ["über", "drei", "a", "b"]

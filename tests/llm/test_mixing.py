@@ -86,3 +86,12 @@ def test_mixed_documents_repeat(documents):
     for r in out.collect():
         counts[r.source] = counts.get(r.source, 0) + r.n_chars // 2
     assert set(counts) == {"a", "b"}
+
+
+def test_repeated_rows_share_their_copies(spark, documents):
+    """Also when the copies don't divide by the rows."""
+    rows = [(1, "one two", "a")] * 50 + [(i, "x " * 10, "b") for i in range(2, 30)] + [(99, None, "a")]
+    df = documents(*rows)
+    taken = {r.doc_id: r.n for r in mixing.mix(df).groupBy("doc_id").agg(F.sum("copies").alias("n")).collect()}
+    found = {r.doc_id: r["count"] for r in mixing.mixed_documents(df).groupBy("doc_id").count().collect()}
+    assert found == {i: n for i, n in taken.items() if n} and 0 < found[1] != 50 * (found[1] // 50)

@@ -13,8 +13,10 @@ def test_round_trip(spark, documents, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = str(tmp_path / "tokens")
     token_files.write_token_files(documents(*rows), path, tokenizer, keeps_space=False)
+    rows_read = token_files.read_token_checksums(spark, path)
+    out = token_files.with_starts(rows_read).collect()
     index = token_files.read_token_index(spark, path)
-    out = index.join(token_files.read_token_checksums(spark, path), ["file", "row"]).collect()
+    assert {tuple(r) for r in index.collect()} == {(r.file, r.row, r.doc_id, r.n_tokens, r.start) for r in out}
     whole, at = Tokenizer.from_file(tokenizer), 0
     out.sort(key=lambda r: (r.file, r.row))
     assert [r.doc_id for r in out] == sorted(r[0] for r in rows)
@@ -24,6 +26,10 @@ def test_round_trip(spark, documents, tmp_path):
         assert (r.start, r.n_tokens) == (at, len(ids))
         assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
+    chosen = token_files.read_tokens(spark, path, [7, 200])
+    assert {r.doc_id: r.ids for r in chosen.collect()} == {
+        i: whole.encode(texts[i] or "", add_special_tokens=False).ids + [2] for i in (7, 200)}
+    assert "PushedFilters: [In(doc_id, [7,200])]" in chosen._jdf.queryExecution().toString()
 
 
 def test_columns_are_dictionary_or_delta_encoded(documents, tmp_path):
