@@ -40,6 +40,23 @@ def parse_json(body: str | Column) -> Column:
     return F.when(member.isNotNull() & only, F.try_variant_get(item, "$[0]", "variant"))
 
 
+def is_json(body: str | Column) -> Column:
+    """Whether the body is one complete JSON value, even if an object in it repeats a key.
+
+    Unlike ``parse_json`` this doesn't depend on the session's settings for VARIANT.
+    """
+    b = col_(body)
+    kept = {"columnNameOfCorruptRecord": "bad"}
+    member = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), "v string, bad string", kept)
+    item = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>")
+    return F.coalesce(member["bad"].isNull() & (F.size(item) == 1), F.lit(False))
+
+
+def _last_member(body: str | Column, name: str) -> Column:
+    """The JSON text of an object's member; of repeated ones, the last counts."""
+    return F.when(is_json(body) & _is_object(body), F.from_json(col_(body), f"{name} string")[name])
+
+
 def json_object(v: Column, path: str = "$") -> Column:
     """The object at ``path`` as ``map<string, variant>``, null if it is absent or not an object."""
     return F.try_variant_get(v, path, "map<string,variant>")
@@ -63,10 +80,17 @@ def tree_page(body: str | Column) -> Column:
         F.try_variant_get(e, "$.count", "bigint").alias("count"),
         F.try_variant_get(e, "$.hasChildren", "boolean").alias("hasChildren"),
     ))
+    # A body with repeated keys may be no VARIANT, but is valid all the same.
+    texts = F.from_json(_last_member(body, "nodes"),
+                        "array<struct<label string, id string, count string, hasChildren string>>")
+    repeated = F.transform(texts, lambda e: F.struct(
+        e["label"].alias("label"), e["id"].try_cast("double").alias("id"),
+        e["count"].try_cast("bigint").alias("count"), e["hasChildren"].try_cast("boolean").alias("hasChildren")))
+    valid = v.isNotNull() | is_json(body)
     return F.struct(
-        v.isNotNull().alias("is_json"),
-        (v.isNotNull() & _is_object(body)).alias("is_object"),
-        F.when(_is_object(body), nodes).alias("nodes"),
+        valid.alias("is_json"),
+        (valid & _is_object(body)).alias("is_object"),
+        F.when(v.isNull(), repeated).when(_is_object(body), nodes).alias("nodes"),
     )
 
 
@@ -78,15 +102,19 @@ def status_response(body: str | Column) -> Column:
     """
     v = parse_json(body)
     sr = json_object(v, "$.status_response")
-    readable = _is_object(body) & sr.isNotNull()
     fields = ["job", "name", "state", "message"]
+    # A body with repeated keys may be no VARIANT, but is valid all the same.
+    text = F.when(v.isNull(), _last_member(body, "status_response"))
+    names = F.when(_is_object(text), F.json_object_keys(text))
+    last = F.from_json(text, ", ".join(f"{f} string" for f in fields))
+    readable = _is_object(body) & (sr.isNotNull() | names.isNotNull())
     complete = F.lit(True)
     for f in fields:
-        complete = complete & F.map_contains_key(sr, F.lit(f))
+        complete = complete & F.coalesce(F.map_contains_key(sr, F.lit(f)), F.array_contains(names, f))
     out = [F.coalesce(readable, F.lit(False)).alias("readable"),
            F.coalesce(readable & complete, F.lit(False)).alias("complete")]
     for f in fields:
-        out.append(F.when(readable, F.try_variant_get(sr[f], "$", "string")).alias(f))
+        out.append(F.when(readable, F.coalesce(F.try_variant_get(sr[f], "$", "string"), last[f])).alias(f))
     return F.struct(*out)
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from harvestframe.sources import responses as R
 
 T0 = dt.datetime(2014, 1, 1)
@@ -115,3 +117,25 @@ def test_second_sixty_is_no_date(spark):
     df = spark.createDataFrame([("2014-01-01 00:00:60",), ("2014-01-01 00:00:59",)], "t string")
     assert [r[0] for r in df.select(listing_date("t")).collect()] == [
         None, dt.datetime(2014, 1, 1, 0, 0, 59)]
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_repeated_keys_are_valid_in_any_session(spark, allowed):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, allowed)
+    try:
+        pages = ['{"nodes":[],"nodes":[]}', '{"nodes":[{"id":1.0,"id":2.0,"label":"a","hasChildren":true}]}',
+                 '{"nodes":[],"nodes":7}', '{"nodes":[],"nodes":[]} x', '{"nodes":[]}, {"a":1}', "[1", None]
+        rows = spark.createDataFrame([(p,) for p in pages], "body string").select(D.tree_page("body").alias("p"))
+        found = [(r.p.is_json, r.p.nodes and [tuple(n) for n in r.p.nodes]) for r in rows.collect()]
+        assert found == [(True, []), (True, [("a", 2.0, None, True)]), (True, None), (False, None),
+                         (False, None), (False, None), (False, None)]
+        polls = ['{"status_response":{"job":"j","name":"n","state":"A","state":"S","message":null}}',
+                 '{"status_response":{},"status_response":{"state":"S"}}', '{"status_response":1,"a":1,"a":2}']
+        rows = spark.createDataFrame([(p,) for p in polls], "body string") \
+            .select(D.status_response("body").alias("s"))
+        found = [(r.s.readable, r.s.complete, r.s.state) for r in rows.collect()]
+        assert found == [(True, True, "S"), (True, False, "S"), (False, False, None)]
+    finally:
+        spark.conf.set(setting, before)
