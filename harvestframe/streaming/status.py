@@ -35,10 +35,10 @@ def _micros(s: pd.Series) -> pd.Series:
 
 
 def readable(polls: DataFrame) -> DataFrame:
-    """Readable polls flattened: job, polled_at, arrived_at, name, state, message."""
+    """Readable polls flattened: job, polled_at, arrived_at, name, state, message, body."""
     return (R.with_status(polls).where("s.readable")
             .select("job", "polled_at", "arrived_at", F.col("s.name").alias("name"),
-                    F.col("s.state").alias("state"), F.col("s.message").alias("message")))
+                    F.col("s.state").alias("state"), F.col("s.message").alias("message"), "body"))
 
 
 def unreadable(polls: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _new_polls(key: tuple, pdfs: Iterator[pd.DataFrame],
     if not frames:
         return
     seen = set(state.get[0]) if state.exists else set()
-    pdf = pd.concat(frames).sort_values(["arrived_at"], kind="stable")
+    pdf = pd.concat(frames).sort_values(["arrived_at", "body"], kind="stable")
     pdf = pdf.drop_duplicates(["polled_at"], keep="first")
     micros = _micros(pdf["polled_at"])
     fresh = ~micros.isin(seen)
@@ -86,7 +86,7 @@ def _new_polls(key: tuple, pdfs: Iterator[pd.DataFrame],
 
 
 def job_status(polls: DataFrame) -> DataFrame:
-    """One row per (job, polled_at) of readable polls, kept from its first arrival."""
+    """One row per (job, polled_at) of readable polls, kept from its first arrival (ties: the smaller body)."""
     rows = readable(polls).withColumn("hour", F.date_trunc("hour", "polled_at"))
     return rows.groupBy("job", "hour").applyInPandasWithState(
         _new_polls, STATUS_SCHEMA, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout)
