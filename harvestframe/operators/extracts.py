@@ -2,8 +2,7 @@
 
 Per-column statistics group by ``(file, pos)``, which spreads even one huge file over its
 thousands of columns, and the partial (map-side) step of each aggregate reduces every task's
-cells to one row per column before the shuffle. Typed tables are written one per file, as each
-file has its own schema; the loop runs over files (metadata), never over rows.
+cells to one row per column before the shuffle.
 """
 
 from __future__ import annotations
