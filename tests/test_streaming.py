@@ -87,3 +87,11 @@ def test_varnames_load_survives_a_crash_after_its_commit(spark, tmp_path):
         start(Dying, land("1", "A1.00"))
     assert start(CommitStore, land("2", "B1.00")) == ["A1.00", "B1.00"]
     assert start(CommitStore, land("1", "C1.00")) == ["A1.00", "B1.00"]
+
+
+def test_sessions_do_not_depend_on_the_order_of_polls():
+    from harvestframe.streaming.spans import merge_sessions
+
+    assert merge_sessions([], [10, 70, 131], 60) == [(10, 70, 2), (131, 131, 1)]
+    assert merge_sessions([(10, 70, 2), (180, 190, 3)], [125], 60) == [(10, 190, 6)]
+    assert merge_sessions(merge_sessions([], [131, 10], 60), [70], 60) == [(10, 70, 2), (131, 131, 1)]
