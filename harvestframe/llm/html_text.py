@@ -4,8 +4,12 @@ Pages of one host come from a few templates. A page is a sequence of tokens: ele
 their path, and the texts that stand in them. How often a token occurs on each page of its host is
 its occurrence vector. Tokens that a template makes together share a vector and so fall into one
 equivalence class; a class is valid if enough pages hold it and its texts nest in an element of the
-same class. Texts of valid classes belong to the template. What the other texts fill are its slots,
-and the slots of the article are the main text.
+same class. Texts of valid classes belong to the template. What the other texts fill are its slots.
+
+The template's frame is made of the classes whose elements stand once on each of their pages. The
+innermost frame element that holds most of the text on nearly all of its pages is the article's slot:
+menus, adverts and footers lie outside, whatever their elements are called. The names of elements
+decide inside that slot, and on hosts with too few pages for a template.
 
 Vectors are never built: each is summed up in a hash that adds up over pages in any order, so that
 a host with a very large part of all pages is aggregated before the shuffle.
@@ -16,7 +20,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import xxhash
@@ -27,6 +31,9 @@ from harvestframe.llm.common import stored
 
 #: Pages that must share a class of tokens before it counts as a template's.
 MIN_PAGES = 5
+#: The article's slot holds so much of a page's text on at least so many of its pages.
+SLOT_TEXT_PERCENT = 75
+SLOT_PAGES_PERCENT = 80
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b"
@@ -47,6 +54,8 @@ SELF_CLOSING = {**dict.fromkeys(("p",), ("p",)), "li": ("li",), "dt": ("dt", "dd
 #: Elements that end a paragraph whose end tag is left out.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form "
                            "h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Elements that can hold a whole article.
+CONTAINERS = frozenset("article div main section td".split())
 SCOPES = frozenset("article aside body div footer form header html li main nav section table td th "
                    "ul ol".split())
 
@@ -130,7 +139,7 @@ def blocks(page: str) -> tuple[list[Block], Counter]:
             flush()
         names = " ".join(x.strip("\"'") for x in NAMES.findall(m["attributes"]))
         _, path, around, article = stack[-1] if stack else ("", "", False, False)
-        path = f"{path}/{tag}" + (f"[{names}]" if names else "")
+        path = f"{path}/{tag}" + (f"[{names.replace('/', '|')}]" if names else "")
         # A header in an article carries its title; a page's own header is a menu bar.
         marks = CHROME_NAMES_INSIDE if article else CHROME_NAMES
         around = (around or tag in CHROME or tag == "header" and not article
@@ -152,67 +161,117 @@ def token_id(path: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{path}\0{text}".encode("utf-8", "surrogatepass")) - 2**63
 
 
-def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
+def inside(path: str, element: str) -> bool:
+    """Whether ``path`` leads to ``element`` or to something in it."""
+    return path.startswith(element) and path[len(element):len(element) + 1] in ("", "/")
+
+
+def heavy_containers(found: list[Block], paths: Counter) -> set[str]:
+    """The elements that could be the article's slot: single, unmarked and with most of the text.
+
+    Parts of an ``article`` or ``main`` element are never taken for the whole.
+    """
+    held: Counter = Counter()
+    for path, text, free, _ in found:
+        end = len(path) if free else 0
+        while end > 0:
+            held[path[:end]] += len(text)
+            end = path.rfind("/", 0, end)
+    total = sum(len(b[1]) for b in found)
+    tags = {path: [step.partition("[")[0] for step in path.split("/")]
+            for path, chars in held.items() if 100 * chars >= SLOT_TEXT_PERCENT * total and paths[path] == 1}
+    return {path for path, steps in tags.items()
+            if steps[-1] in CONTAINERS and not ARTICLE.intersection(steps[:-1])}
+
+
+def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(),
+              slots: Sequence[str] = ()) -> str:
     """The article's blocks, joined by blanks, without the texts of the template.
 
-    Without an article element, every block outside menus and the like counts. A template that
-    would take most of an article is not believed: its pages are copies of each other.
+    ``slots`` are the elements that hold the article in the host's templates; the innermost one
+    that the page has counts, with headings, paragraphs and lists that stand beside it. On a page with none of them,
+    the article element counts, or else every block outside menus and the like. A template whose
+    texts would take most of an article is not believed: its pages are copies of each other.
     """
-    found, _ = blocks(page or "")
-    slots = [b for b in found if b[2]]
-    slots = [b for b in slots if b[3]] or slots
-    own = [b[1] for b in slots if token_id(b[0], b[1]) not in template] if template else []
-    if 2 * sum(map(len, own)) < sum(len(b[1]) for b in slots):
-        own = [b[1] for b in slots]
+    found, paths = blocks(page or "")
+    free = [b for b in found if b[2]]
+    slot = max((s for s in slots if s in paths), key=len, default=None)
+    article = [b for b in free if inside(b[0], slot) or _beside(b[0], slot)] if slot else []
+    article = article or [b for b in free if b[3]] or free
+    own = [b[1] for b in article if token_id(b[0], b[1]) not in template] if template else []
+    if 2 * sum(map(len, own)) < sum(len(b[1]) for b in article):
+        own = [b[1] for b in article]
     return " ".join(own)
 
 
+def _beside(path: str, slot: str) -> bool:
+    """Whether ``path`` is text of the container around ``slot``, not of another container in it.
+
+    Of what stands in the page's body itself, only a main heading counts.
+    """
+    steps, around = path.split("/"), slot.split("/")
+    shared = next((i for i, (a, b) in enumerate(zip(steps, around)) if a != b), min(len(steps), len(around)))
+    tags = [step.partition("[")[0] for step in steps]
+    if tags[shared - 1] in CONTAINERS:
+        return not CONTAINERS.intersection(tags[shared:])
+    return tags[shared:] == ["h1"]
+
+
 def host(url: str = "url") -> Column:
     found = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), r"^[a-z]+://([^/?#]*)", 1)
     return F.regexp_replace(found, r"^www\.", "")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The texts of each host's templates: ``host`` and ``texts``, an array of token ids."""
+    """The templates of each ``host``: ``texts``, an array of token ids, and the article's ``slots``."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for name, page_id, page in zip(batch["host"], batch["page"], batch["html"], strict=True):
                 found, paths = blocks(page or "")
-                rows += [(name, page_id, p, 0, n) for p, n in paths.items()]
+                heavy = heavy_containers(found, paths)
+                rows += [(name, page_id, p, 0, n, int(p in heavy)) for p, n in paths.items()]
                 texts = Counter((b[0], token_id(b[0], b[1])) for b in found)
-                rows += [(name, page_id, *t, n) for t, n in texts.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n"])
+                rows += [(name, page_id, *t, n, 0) for t, n in texts.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n", "heavy"])
 
     content = pages.select(host().alias("host"), F.xxhash64("html").alias("page"), "html")
-    found = content.mapInPandas(tokens, "host string, page long, path string, text long, n long")
+    found = content.mapInPandas(
+        tokens, "host string, page long, path string, text long, n long, heavy long")
     seen = F.xxhash64("page", "n")
     vectors = stored(found.groupBy("host", "path", "text").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(seen.bitwiseAND(F.lit(2**31 - 1))).alias("low"),
-        F.sum(F.shiftrightunsigned(seen, 33)).alias("high")).where(F.col("pages") >= min_pages),
-        "page-tokens")
+        F.sum(F.shiftrightunsigned(seen, 33)).alias("high"), F.max("n").alias("most"),
+        F.sum("heavy").alias("heavy")).where(F.col("pages") >= min_pages), "page-tokens")
     elements = vectors.where("text = 0").select("host", F.col("path").alias("element"),
                                                 "pages", "low", "high")
     nested = F.col("path").startswith(F.col("element"))
-    return vectors.where("text != 0").join(elements, ["host", "pages", "low", "high"]) \
-        .where(nested).groupBy("host").agg(F.collect_set("text").alias("texts"))
+    texts = vectors.where("text != 0").join(elements, ["host", "pages", "low", "high"]) \
+        .where(nested).select("host", "text", F.lit(None).cast("string").alias("slot"))
+    slots = vectors.where((F.col("text") == 0) & (F.col("most") == 1)
+                          & (100 * F.col("heavy") >= SLOT_PAGES_PERCENT * F.col("pages"))) \
+        .select("host", F.lit(None).cast("long").alias("text"), F.col("path").alias("slot"))
+    return texts.union(slots).groupBy("host").agg(
+        F.collect_set("text").alias("texts"), F.collect_set("slot").alias("slots"))
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with its main text in the column ``text``; ``html`` is left out.
 
     A null, empty or markup-only page has an empty text. A null url is a host of its own. Repeated
-    rows get equal texts, and other columns pass through.
+    rows get equal texts, and other columns pass through. Pages of any length are read whole.
     """
     templates = stored(deduce_templates(pages, min_pages), "templates")
     own = [c for c in pages.columns if c not in ("html", "text")]
     joined = pages.select(*own, "html", host().alias("_host")).join(
-        templates.select(F.col("host").alias("_host"), F.col("texts").alias("_texts")), "_host", "left")
+        templates.select(F.col("host").alias("_host"), F.col("texts").alias("_texts"),
+                         F.col("slots").alias("_slots")), "_host", "left")
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html_, texts in batches:
-            yield pd.Series([main_text(page, frozenset(t) if t is not None else frozenset())
-                             for page, t in zip(html_, texts, strict=True)], dtype=object)
+    def text(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for html_, texts, slots in batches:
+            yield pd.Series([main_text(page, frozenset(t) if t is not None else frozenset(),
+                                       s if s is not None else ())
+                             for page, t, s in zip(html_, texts, slots, strict=True)], dtype=object)
 
-    return joined.select(*own, text("html", "_texts").alias("text"))
+    return joined.select(*own, text("html", "_texts", "_slots").alias("text"))

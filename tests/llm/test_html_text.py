@@ -62,3 +62,28 @@ def test_classes_match_a_plain_comparison_of_occurrence_vectors(spark):
                 if text and sum(map(bool, v)) >= html_text.MIN_PAGES
                 and any(w == v and t is None and path.startswith(p) for (p, t), w in vectors.items())}
     assert set(found.first().texts) == expected and html_text.token_id("/nav", "Top") in expected
+
+
+#: Made-up markup without telling names: links, a heading and text, then an advert that changes.
+UNNAMED = """<body><div class="k1"><a href="/{0}">Go to {0}</a></div><div class="k2"><h1>Title {0}</h1>
+<p>Lead {0}.</p><div class="k3 w-1/2"><p>{1}</p><p>End {0}.</p></div><ul><li>Point {0}</ul><div class="k4">Buy {0} now</div>
+</div><div class="k5">Seen {0} times</div></body>"""
+
+
+def test_template_finds_the_article_where_names_say_nothing(spark):
+    body = "Many words of an article that goes on for a while. " * 8
+    rows = [(i, "https://a.example/", UNNAMED.format(i, body + str(i))) for i in range(6)]
+    rows += [(10 + i, "https://few.example/", UNNAMED.format(i, body)) for i in range(2)]
+    rows += [(20, "https://a.example/", "<p>another template</p>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    template = {r.host: r for r in html_text.deduce_templates(table).collect()}
+    assert "/body/div[k2]/div[k3 w-1|2]" in template["a.example"].slots and "few.example" not in template
+    got = {r.page_id: r.text for r in html_text.extract_text(table).collect()}
+    assert got[3] == f"Title 3 Lead 3. {body}3 End 3. Point 3"
+    assert got[11].startswith("Go to 1 Title 1") and got[20] == "another template"
+
+
+def test_very_long_page(spark):
+    page = "<article>" + "<p>some words</p>" * 100_000 + "</article><footer>no</footer>"
+    table = spark.createDataFrame([(1, "https://a.example/", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(table).first().text == " ".join(["some words"] * 100_000)
