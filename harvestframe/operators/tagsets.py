@@ -157,7 +157,7 @@ def grouped_batches(rows: DataFrame, group: str, size: int = C.TAGSET_SIZE) -> D
     starts = ranked.groupBy(group).agg(F.min("rank").alias("_first"))
     local = ranked.join(starts, group).select(
         group, (F.col("rank") - F.col("_first")).alias("r"), C.to_tag("rnum").alias("tag"))
-    return local.select(group, (F.col("r") / F.lit(size)).cast("bigint").alias("batch"),
+    return local.select(group, F.expr(f"r div {size}").alias("batch"),
                         (F.col("r") % F.lit(size)).cast("int").alias("pos"), "tag")
 
 
