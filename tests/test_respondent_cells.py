@@ -31,7 +31,7 @@ def moves_of_cells(df):
 
 
 @pytest.mark.parametrize(("job", "moves"), [
-    ("round_participation", 1)])
+    ("round_participation", 1), ("answer_transitions", 1)])
 def test_cells_stay_with_their_respondent(spark, tables, job, moves):
     # Without a threshold the planner treats headers and catalogue as it treats large ones.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -49,3 +49,9 @@ def test_tasks_follow_the_number_of_cells(tables, monkeypatch):
     many = Q.stitch_extracts(tables[0])
     assert "REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_answers_are_paired_with_the_next_year_only(tables):
+    got = {tuple(r) for r in S.answer_transitions(*tables).collect()}
+    # 8 gave two different answers in 2002, so no pair of years is complete for it.
+    assert got == {("SIZE", "2001", "2002", 1, 2, 1), ("SIZE", "2002", "2004", 2, 4, 1)}
