@@ -31,7 +31,7 @@ def moves_of_cells(df):
 
 
 @pytest.mark.parametrize(("job", "moves"), [
-    ("stitch_extracts", 0), ("value_frequencies", 1), ("round_participation", 1),
+    ("stitch_extracts", 0), ("value_frequencies", 1), ("extract_codebook", 2), ("round_participation", 1),
     ("question_panel", 0), ("answer_transitions", 1)])
 def test_cells_stay_with_their_respondent(spark, tables, job, moves):
     # Without a threshold the planner treats headers and catalogue as it treats large ones.
