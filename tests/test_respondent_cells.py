@@ -52,6 +52,27 @@ def test_tasks_follow_the_number_of_cells(tables, monkeypatch):
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
 
 
+def parts_of_cells(lines, monkeypatch):
+    """The ``(part, variable, row_id)`` of all cells, if a task takes few cells and one variable or two."""
+    monkeypatch.setattr(Q, "TASK_CELLS", 4)
+    monkeypatch.setattr(Q, "SLICE_VARIABLES", 1)
+    cells = Q.by_respondent_and_variable(lines, lambda cells: cells.groupBy("part", "variable", "row_id").count())
+    return [tuple(r)[:3] for r in cells.collect()]
+
+
+def test_a_task_sums_up_few_variables_of_many_respondents(spark, monkeypatch):
+    tags = [f"B{i}" for i in range(12)]
+    lines = [",".join(["A0000100", *tags])] + [",".join([str(i)] + ["1"] * 12) for i in range(8)]
+    rows = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines)],
+                                 "file string, line_no bigint, line string")
+    found = parts_of_cells(rows, monkeypatch)
+    assert len(found) == len(set(found)) == 12 * 8
+    variables = {part: {v for p, v, _ in found if p == part} for part, _, _ in found}
+    assert max(map(len, variables.values())) < 12
+    # One respondent's line is shared out too.
+    assert len({part for part, _, row_id in found if row_id == "3"}) > 1
+
+
 def test_answers_are_paired_with_the_next_year_only(tables):
     got = {tuple(r) for r in S.answer_transitions(*tables).collect()}
     # 8 gave two different answers in 2002, so no pair of years is complete for it.
