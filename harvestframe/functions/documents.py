@@ -4,19 +4,20 @@ JSON (tree pages, status polls) is parsed in the JVM as a VARIANT with ``try_par
 XML (variable and download listings) needs exact well-formedness, root-element and first-child
 rules that Spark's XML reader does not give: it trims text, ignores the root name and keeps the
 last of repeated children. So each XML body is parsed once by the standard-library parser in an
-Arrow-batched pandas UDF, which returns only the facts the operators need; exploding and
-everything after it runs in the JVM.
+Arrow UDF, which returns only the facts the operators need; exploding and everything after it
+runs in the JVM. A batch may hold thousands of listings of thousands of rows each, so the UDF
+hands over its rows a few listings at a time.
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from harvestframe.functions.columns import col_
 from harvestframe.functions.shipping import ship_by_value
@@ -152,6 +153,29 @@ def _xml_facts(body: str | None, row_tag: str, fields: Sequence[str] | None) ->
             "nested": n_all != len(direct), "rows": rows}
 
 
+#: Characters of XML after which a Python worker hands over the rows it has parsed.
+PARSED_AT_ONCE = 1 << 20
+
+_SHAPE = [("wellformed", pa.bool_()), ("root", pa.string()), ("n_rows", pa.int32()), ("nested", pa.bool_())]
+
+
+def _xml_parser(row_tag: str, fields: Sequence[str] | None,
+                kind: pa.DataType) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            facts, size = [], 0
+            for scalar in bodies:
+                body = scalar.as_py()
+                facts.append(_xml_facts(body, row_tag, fields))
+                size += len(body or "")
+                if size >= PARSED_AT_ONCE:
+                    yield pa.array(facts, kind)
+                    facts, size = [], 0
+            yield pa.array(facts, kind)
+
+    return parse
+
+
 def xml_rows(body: str | Column, fields: Sequence[str], row_tag: str = "ROW") -> Column:
     """Parse XML bodies: ``struct<wellformed, root, n_rows, nested, rows>``.
 
@@ -166,25 +190,21 @@ def xml_rows(body: str | Column, fields: Sequence[str], row_tag: str = "ROW") ->
     schema = (f"wellformed boolean, root string, n_rows int, nested boolean, "
               f"rows array<struct<{row_type}>>")
 
-    @pandas_udf(schema)
-    def _parse(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_xml_facts(b, row_tag, names) for b in bodies],
-                            columns=["wellformed", "root", "n_rows", "nested", "rows"])
+    row = pa.struct([(f.lower(), pa.string()) for f in names]
+                    + [("has_" + f.lower(), pa.bool_()) for f in names])
+    parse = arrow_udf(_xml_parser(row_tag, names, pa.struct([*_SHAPE, ("rows", pa.list_(row))])), schema)
 
     # Marked non-deterministic so that the optimizer never copies the call into a pushed-down
     # filter: each body is parsed once, in one projection.
-    return _parse.asNondeterministic()(col_(body))
+    return parse.asNondeterministic()(col_(body))
 
 
 def xml_root(body: str | Column, row_tag: str = "ROW") -> Column:
     """Parse XML bodies for their shape only: ``struct<wellformed, root, n_rows, nested>``."""
 
-    @pandas_udf("wellformed boolean, root string, n_rows int, nested boolean")
-    def _shape(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_xml_facts(b, row_tag, None) for b in bodies],
-                            columns=["wellformed", "root", "n_rows", "nested"])
-
-    return _shape.asNondeterministic()(col_(body))
+    shape = arrow_udf(_xml_parser(row_tag, None, pa.struct(_SHAPE)),
+                      "wellformed boolean, root string, n_rows int, nested boolean")
+    return shape.asNondeterministic()(col_(body))
 
 
 LISTING_FIELDS = ["RNUM", "QNAME", "TITLE", "VARTYPE", "YEAR", "VALIDN", "PREF"]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from harvestframe.functions import documents as D
@@ -140,3 +141,14 @@ def test_repeated_keys_are_valid_in_any_session(spark, allowed):
         assert found == [(True, True, "S"), (True, False, "S"), (False, False, None)]
     finally:
         spark.conf.set(setting, before)
+
+
+def test_rows_of_many_listings_are_handed_over_in_parts():
+    # A made-up listing, repeated until one batch holds several times what is parsed at once.
+    listing = "<DATA>" + "<ROW><RNUM>A00001.00</RNUM><TITLE>Visits</TITLE></ROW>" * 2_000 + "</DATA>"
+    bodies = [listing, None, "<DATA/>"] * 40
+    kind = pa.struct([("n_rows", pa.int32()), ("rows", pa.list_(pa.struct([("rnum", pa.string())])))])
+    parts = list(D._xml_parser("ROW", ["RNUM"], kind)(iter([pa.array(bodies)])))
+    assert [n for part in parts for n in part.field("n_rows").to_pylist()] == [2_000, None, 0] * 40
+    most = (D.PARSED_AT_ONCE // len(listing) + 1) * 2_000
+    assert len(parts) > 3 and max(len(part.field("rows").flatten()) for part in parts) <= most
