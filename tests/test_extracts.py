@@ -6,6 +6,7 @@ from harvestframe.operators import extracts as Q
 from harvestframe.sources import extracts as X
 from harvestframe.sources.typed_extracts import (
     table_folder,
+    total_tables,
     write_typed_extracts,
     write_wide_extracts,
 )
@@ -107,6 +108,14 @@ def test_typed_tables_written_per_file(spark, tmp_path):
                 assert value == int(raw)
 
 
+def test_tables_are_totalled_by_a_task_for_each_part(spark, tmp_path):
+    write_typed_extracts(lines(spark, {f"{i}.csv": ["A1,B1", f"{i},2", "3,x"] for i in range(5)}), str(tmp_path))
+    totals = total_tables(spark, str(tmp_path))
+    assert {r.file: (r.n_rows, int(r.total)) for r in totals.collect()} == {f"{i}.csv": (2, i + 3) for i in range(5)}
+    # Spark joins partitions of any other exchange when they are small, and a list of parts always is.
+    assert ", 5), REPARTITION_BY_NUM" in totals._jdf.queryExecution().toString()
+
+
 def test_strict_plan_fails_on_unfit_column(spark):
     with pytest.raises(Exception, match="fits no integer type"):
         Q.plan_dtypes(lines(spark, {"f.csv": BOUNDARY}), strict=True).collect()
