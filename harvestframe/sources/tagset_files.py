@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from harvestframe.functions.shipping import ship_by_value
@@ -22,16 +22,17 @@ MANIFEST_SCHEMA = "file_name string, path string, n_bytes bigint"
 
 
 def _writer(dest: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         filesystem, root = pafs.FileSystem.from_uri(dest) if "://" in dest else (
             pafs.LocalFileSystem(), dest)
         filesystem.create_dir(root, recursive=True)
-        for pdf in batches:
+        for batch in batches:
             names, paths, sizes = [], [], []
-            for name, body in zip(pdf["file_name"], pdf["body"]):
-                data = (body or "").encode("utf-8")
+            # One body at a time becomes a Python string.
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+                data = (body.as_py() or "").encode("utf-8")
                 final = f"{root.rstrip('/')}/{name}"
                 tmp = f"{final}.tmp-{abs(hash((name, len(data))))}"
                 with filesystem.open_output_stream(tmp) as out:
@@ -40,7 +41,9 @@ def _writer(dest: str):
                 names.append(name)
                 paths.append(final)
                 sizes.append(len(data))
-            yield pd.DataFrame({"file_name": names, "path": paths, "n_bytes": sizes})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(paths, pa.string()), pa.array(sizes, pa.int64())],
+                ["file_name", "path", "n_bytes"])
 
     return run
 
@@ -50,5 +53,5 @@ def write_bodies(bodies: DataFrame, dest: str) -> DataFrame:
 
     The manifest is lazy: the files are written when it is evaluated.
     """
-    return bodies.select("file_name", "body").mapInPandas(
+    return bodies.select("file_name", "body").mapInArrow(
         _writer(local_path(dest) or dest), MANIFEST_SCHEMA)

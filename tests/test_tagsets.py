@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from harvestframe.operators import tagsets as G
-from harvestframe.sources.tagset_files import write_bodies
+from harvestframe.sources.tagset_files import _writer, write_bodies
 
 VAR_SCHEMA = "rnum string, qname string, category string, title string, year string"
 
@@ -57,6 +58,13 @@ def test_bodies_have_no_trailing_newline_and_files_match(spark, tmp_path):
         assert f.read() == b"A10\nA20"
 
 
+def test_bodies_are_written_straight_from_a_batch(tmp_path):
+    batch = pa.record_batch({"file_name": ["a", "b"], "body": ["A10\nÉ", None]})
+    manifest, = _writer(str(tmp_path))(iter([batch]))
+    assert manifest.column("n_bytes").to_pylist() == [6, 0]
+    assert (tmp_path / "a").read_bytes() == "A10\nÉ".encode() and (tmp_path / "b").read_bytes() == b""
+
+
 def test_read_and_audit_tagset_files(spark):
     import datetime as dt
 
